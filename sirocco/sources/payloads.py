@@ -126,3 +126,9 @@ def explode_json_batches(batches: DataFrame) -> DataFrame:
         F.col("record_index").cast("int").alias("record_index"),
         F.expr(J.string_or_null(J.field("_element", "$._id"))).alias("id"),
     )
+
+
+def accepted_rows(docs: DataFrame) -> DataFrame:
+    """Landing rows of accepted files, unparsed (for counts that need no fields)."""
+    accepted_files = file_verdicts(docs).filter("accepted").select("filepath")
+    return docs.join(accepted_files, "filepath", "left_semi")
