@@ -77,14 +77,18 @@ class Loader:
     ``now`` is the processing instant (UTC wall clock); a fixed value makes
     reruns repeatable. ``docs_source`` may replace the landing tables, e.g. by a
     micro-batch of a stream: a function ``(pairs) -> DataFrame`` of landing rows.
+    ``accepted_source`` may instead supply already accepted, parsed elements
+    (e.g. persisted once and shared by several loads).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, now: _dt.datetime = DEFAULT_NOW,
-                 docs_source=None, blocklist: DataFrame | None = None, successors: DataFrame | None = None):
+                 docs_source=None, blocklist: DataFrame | None = None, successors: DataFrame | None = None,
+                 accepted_source=None):
         self.spark = spark
         self.data_dir = data_dir
         self.now = now
         self._docs_source = docs_source
+        self._accepted_source = accepted_source
         self._blocklist = blocklist
         self._successors = successors
 
@@ -97,6 +101,8 @@ class Loader:
 
     def accepted(self, pairs) -> DataFrame:
         """Elements of accepted files of the given collections, parsed."""
+        if self._accepted_source is not None:
+            return self._accepted_source(pairs)
         return accepted_docs(self.landing_rows(pairs))
 
     def objects(self, pairs) -> DataFrame:
