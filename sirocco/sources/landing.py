@@ -114,11 +114,13 @@ def read_bundle_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_json_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read landed JSON files directly: one row per file with its whole text.
 
-    Returns ``filepath, payload``. Each file is one JSON array, read whole as
-    one value (a file cannot be split), so many files give parallelism.
+    Returns ``filepath, payload`` and any partition columns of the folder. Each
+    file is one JSON array, read whole as one value (a file cannot be split),
+    so many files give parallelism.
     """
-    return (
-        spark.read.option("wholetext", True)
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("filepath"), F.col("value").alias("payload"))
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.col("_metadata.file_path").alias("filepath"),
+        F.col("value").alias("payload"),
+        *[c for c in files.columns if c != "value"],
     )
