@@ -189,12 +189,12 @@ def approx_topup_amount_quantiles(spark: SparkSession, data_dir: str, accuracy:
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their counts.
 
-    Per-key counts are aggregated map-side; the total is a one-row aggregate of
-    those counts, joined back as a single broadcast row.
+    Per-key counts are aggregated map-side; the total is a scalar subquery over
+    those counts, so a hot key never gathers its rows in one task.
     """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("topups"))
-    total = counts.agg(F.sum("topups").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("topups") >= F.col("_n") * share).select(key, "topups")
+    total = counts.agg(F.sum("topups")).scalar()
+    return counts.filter(F.col("topups") >= total * share).select(key, "topups")
 
 
 def approx_heavy_hitter_retailers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
