@@ -11,11 +11,37 @@ from pyspark.sql import functions as F
 from sirocco.operators import hierarchy as H
 from sirocco.operators.aggregates import money_sum
 from sirocco.operators.common import conform
-from sirocco.plans.loader import Loader
+from sirocco.functions import json_fields as J
+from sirocco.plans.loader import ROLE_COLLECTIONS, SELLER_COLLECTIONS, TABLE_SOURCES, Loader
+from sirocco.session import checkpoint_dir
 from sirocco.settings import MAX_HIERARCHY_DEPTH
 
+# The collections behind sellers, users and roles (all in the party landing table).
+PARTY_COLLECTIONS = SELLER_COLLECTIONS + TABLE_SOURCES["users"] + ROLE_COLLECTIONS
+
+
+def shared_party_loader(loader: Loader) -> Loader:
+    """A loader whose seller, user and role loads share one accepted pass.
+
+    The party documents are scanned and their files judged once; the accepted
+    elements are checkpointed (without the parsed value, re-parsed on read)
+    and each load filters its collections from them.
+    """
+    checkpoint_dir(loader.spark)
+    shared = loader.accepted(PARTY_COLLECTIONS).drop("v").checkpoint()
+
+    def accepted(pairs) -> DataFrame:
+        cond = None
+        for db, coll in pairs:
+            c = (F.col("database_name") == db) & (F.col("collection_name") == coll)
+            cond = c if cond is None else (cond | c)
+        return shared.filter(cond).withColumn("v", F.expr(J.parse("doc")))
+
+    return Loader(loader.spark, loader.data_dir, now=loader.now, accepted_source=accepted)
+
 
 def consolidated_sellers(loader: Loader, null_aware: bool = False) -> DataFrame:
+    loader = shared_party_loader(loader)
     return H.consolidate_sellers(
         conform(loader.sellers(), "sellers"), loader.users(), loader.roles(), null_aware=null_aware
     )

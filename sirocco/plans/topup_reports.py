@@ -236,6 +236,48 @@ def retailer_topup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_retailer_growth(topuplights: DataFrame) -> DataFrame:
+    """Valid airtime amount per retailer and month, against its previous active month.
+
+    The rows are first aggregated to one per retailer and month, so the lag
+    window only ever sees a retailer's months, however many top-ups it makes.
+    """
+    monthly = _valid(topuplights).groupBy("retailer_id", month_start("created_at").alias("month")).agg(
+        money_sum("amount").alias("amount"), F.count(F.lit(1)).alias("topups")
+    )
+    w = Window.partitionBy("retailer_id").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_amount = F.lag("amount").over(w)
+    out = monthly.select(
+        "retailer_id", "month", "amount", "topups",
+        prev_month.alias("previous_month"), prev_amount.alias("previous_amount"),
+    )
+    return out.withColumns({
+        "months_since_previous": F.months_between("month", "previous_month").cast("int"),
+        "growth": F.when(F.col("previous_amount") > 0, F.col("amount") / F.col("previous_amount") - 1),
+    })
+
+
+def retailer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each retailer's valid airtime amount."""
+    return monthly_retailer_growth(Loader(spark, data_dir).topuplights())
+
+
+def mvno_bundle_revenue_share(priced: DataFrame) -> DataFrame:
+    """Each virtual operator's share of the month's priced, valid bundle revenue."""
+    monthly = _valid(priced).groupBy(month_start("created_at").alias("month"), "mvno_id").agg(
+        F.count(F.lit(1)).alias("topups"),
+        F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue"),
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return monthly.withColumn("share", F.when(month_total > 0, F.col("revenue") / month_total))
+
+
+def mvno_monthly_bundle_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bundle revenue per virtual operator and its share of the month."""
+    return mvno_bundle_revenue_share(priced_topup_bundles(Loader(spark, data_dir)))
+
+
 def mvno_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily valid top-ups, activations and portabilities per virtual operator."""
     loader = Loader(spark, data_dir)

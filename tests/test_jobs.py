@@ -151,3 +151,37 @@ def test_reconciliation_statuses(spark, small_dir):
     out = payment_reports.payment_transaction_reconciliation(spark, small_dir).collect()
     assert {r["status"] for r in out} <= {"matched", "missing_transaction", "amount_mismatch"}
     assert all((r["status"] == "missing_transaction") == (r["transaction_amount"] is None) for r in out)
+
+
+def test_retailer_growth_matches_pandas(spark, small_dir):
+    from sirocco.plans.loader import Loader
+
+    rows = Loader(spark, small_dir).topuplights().filter("is_valid").select("retailer_id", "created_at", "amount").toPandas()
+    rows["month"] = rows["created_at"].dt.to_period("M").dt.to_timestamp().dt.date
+    monthly = (rows.groupby(["retailer_id", "month"], dropna=False)["amount"].agg(["sum", "count"])
+               .reset_index().sort_values(["retailer_id", "month"]))
+    monthly["retailer_id"] = monthly["retailer_id"].astype(object).where(monthly["retailer_id"].notna(), None)
+    want = {}
+    prev = {}
+    for r in monthly.itertuples(index=False):
+        p = prev.get(r.retailer_id)
+        growth = None if p is None or p[1] <= 0 else r[2] / p[1] - 1
+        want[(r.retailer_id, r.month)] = (round(r[2], 4), r[3], p[0] if p else None,
+                                          None if growth is None else round(growth, 6))
+        prev[r.retailer_id] = (r.month, r[2])
+    got = {
+        (r["retailer_id"], r["month"]): (round(r["amount"], 4), r["topups"], r["previous_month"],
+                                         None if r["growth"] is None else round(r["growth"], 6))
+        for r in topup_reports.retailer_monthly_growth(spark, small_dir).collect()
+    }
+    assert got == want
+
+
+def test_bundle_shares_sum_to_one_per_month(spark, small_dir):
+    rows = topup_reports.mvno_monthly_bundle_share(spark, small_dir).toPandas()
+    daily = topup_reports.daily_bundle_revenue_by_mvno(spark, small_dir).toPandas()
+    assert abs(rows["revenue"].sum() - daily["revenue"].sum()) < 1e-6
+    assert rows["topups"].sum() == daily["topups"].sum()
+    for _, g in rows.groupby("month"):
+        if g["revenue"].sum() > 0:
+            assert abs(g["share"].sum() - 1) < 1e-9
