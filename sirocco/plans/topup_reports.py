@@ -21,6 +21,7 @@ from sirocco.operators.aggregates import money_sum, month_start, space_trimmed
 from sirocco.operators.pricing import price_at
 from sirocco.operators.topups import blocked_only
 from sirocco.plans.loader import TABLE_SOURCES, Loader
+from sirocco.session import checkpoint_dir
 from sirocco.settings import DEFAULT_NOW
 from sirocco.sources.payloads import is_object_text
 
@@ -197,6 +198,38 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     return counts.filter(F.col("topups") >= total * share).select(key, "topups")
 
 
+def dormant_retailers(rows: DataFrame, min_days: int) -> DataFrame:
+    """Retailers idle for at least ``min_days`` days before the latest event in ``rows``.
+
+    ``rows`` are valid top-ups with ``retailer_id``, ``kind``, ``amount``,
+    ``msisdn`` and ``created_at``. The reference time is a scalar subquery
+    over the per-retailer last times (top-ups without a retailer included).
+    """
+    airtime = F.col("kind") == "airtime"
+    per = rows.groupBy("retailer_id").agg(
+        F.count_if(airtime).alias("airtime_topups"),
+        F.coalesce(money_sum(F.when(airtime, F.col("amount"))), F.lit(0.0)).alias("airtime_amount"),
+        F.count_if(~airtime).alias("bundle_topups"),
+        F.count_distinct(space_trimmed("msisdn")).alias("subscribers"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    # Written once to the shared checkpoint folder: both the reference time
+    # and the report then read this small table, not the top-ups again.
+    checkpoint_dir(rows.sparkSession)
+    per = per.checkpoint()
+    as_of = per.agg(F.max("last_at")).scalar()
+    micros = F.timestamp_diff("MICROSECOND", F.col("last_at"), as_of)
+    idle = F.floor(micros / F.lit(86400 * 1_000_000)).cast("int")
+    out = per.filter(F.col("retailer_id").isNotNull()).withColumns({"as_of": as_of, "days_dormant": idle})
+    return out.filter(F.col("days_dormant") >= min_days)
+
+
+def retailer_dormancy(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Retailers whose last valid top-up is ``min_days`` or more days old, with lifetime totals."""
+    return dormant_retailers(_both_topups(Loader(spark, data_dir)), min_days)
+
+
 def approx_heavy_hitter_retailers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Retailers that make at least one percent of valid top-ups (both kinds)."""
     return heavy_hitters(_both_topups(Loader(spark, data_dir)), "retailer_id", share)

@@ -185,3 +185,41 @@ def test_bundle_shares_sum_to_one_per_month(spark, small_dir):
     for _, g in rows.groupby("month"):
         if g["revenue"].sum() > 0:
             assert abs(g["share"].sum() - 1) < 1e-9
+
+
+def test_retailer_dormancy_matches_pandas(spark, small_dir):
+    from sirocco.plans.loader import Loader
+
+    rows = topup_reports._both_topups(Loader(spark, small_dir)).toPandas()
+    as_of = rows["created_at"].max()
+    want = {}
+    for rid, g in rows[rows["retailer_id"].notna()].groupby("retailer_id"):
+        idle = int((as_of - g["created_at"].max()) // pd.Timedelta(days=1))
+        if idle >= 30:
+            air = g[g["kind"] == "airtime"]
+            subs = g["msisdn"].dropna().str.strip(" ").nunique()
+            want[rid] = (len(air), round(air["amount"].sum(), 4), len(g) - len(air), subs, idle)
+    got = {
+        r["retailer_id"]: (r["airtime_topups"], round(r["airtime_amount"], 4), r["bundle_topups"],
+                           r["subscribers"], r["days_dormant"])
+        for r in topup_reports.retailer_dormancy(spark, small_dir).collect()
+    }
+    assert got == want
+
+
+def test_dormancy_threshold_and_reference_time(spark):
+    t = dt.datetime
+    schema = "retailer_id string, kind string, amount double, msisdn string, created_at timestamp_ntz"
+    rows = spark.createDataFrame([
+        ("a", "airtime", 5.0, " 216", t(2024, 1, 1, 12)),
+        ("a", "bundle", None, "216", t(2024, 1, 2, 12)),
+        ("b", "airtime", 1.0, None, t(2024, 1, 31, 12)),
+        ("c", "airtime", 2.0, "9", t(2024, 2, 1, 11, 59)),
+        (None, "airtime", 3.0, "7", t(2024, 2, 1, 12)),
+    ], schema)
+    out = {r["retailer_id"]: r for r in topup_reports.dormant_retailers(rows, 1).collect()}
+    assert set(out) == {"a", "b"}
+    assert out["a"]["days_dormant"] == 30 and out["a"]["subscribers"] == 1
+    assert (out["a"]["airtime_topups"], out["a"]["bundle_topups"], out["a"]["airtime_amount"]) == (1, 1, 5.0)
+    assert out["b"]["days_dormant"] == 1 and out["b"]["subscribers"] == 0
+    assert out["b"]["as_of"] == t(2024, 2, 1, 12)
