@@ -223,3 +223,23 @@ def test_dormancy_threshold_and_reference_time(spark):
     assert (out["a"]["airtime_topups"], out["a"]["bundle_topups"], out["a"]["airtime_amount"]) == (1, 1, 5.0)
     assert out["b"]["days_dormant"] == 1 and out["b"]["subscribers"] == 0
     assert out["b"]["as_of"] == t(2024, 2, 1, 12)
+
+
+def test_portability_flows_match_pandas(spark, small_dir):
+    from sirocco.plans import sim_reports
+    from sirocco.plans.loader import Loader
+
+    rows = Loader(spark, small_dir).portability().filter("is_valid").toPandas()
+    rows["month"] = rows["created_at"].dt.to_period("M").dt.to_timestamp().dt.date
+    rows["from_operator"] = rows["current_operator"].str.strip().str.lower()
+    want = {}
+    for key, g in rows.groupby(["month", "mvno_id", "from_operator"], dropna=False):
+        key = tuple(None if pd.isna(k) else k for k in key)
+        want[key] = (len(g), g["customer_id"].dropna().nunique())
+    got = {}
+    for r in sim_reports.portability_flows(spark, small_dir).collect():
+        got[(r["month"], r["mvno_id"], r["from_operator"])] = (r["ports"], r["customers"])
+    assert got == want
+    out = sim_reports.portability_flows(spark, small_dir).toPandas()
+    for _, g in out.groupby(["month", "mvno_id"], dropna=False):
+        assert abs(g["share"].sum() - 1) < 1e-9
