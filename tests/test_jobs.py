@@ -243,3 +243,63 @@ def test_portability_flows_match_pandas(spark, small_dir):
     out = sim_reports.portability_flows(spark, small_dir).toPandas()
     for _, g in out.groupby(["month", "mvno_id"], dropna=False):
         assert abs(g["share"].sum() - 1) < 1e-9
+
+
+def test_shop_activation_funnel_matches_pandas(spark, small_dir):
+    from sirocco.plans import sim_reports
+    from sirocco.plans.loader import Loader
+
+    loader = Loader(spark, small_dir)
+    acts = loader.activation().filter("is_valid and sim_id is not null and created_at is not null").toPandas()
+    tops = pd.concat([
+        loader.topuplights().filter("is_valid and sim_id is not null").select("sim_id", "created_at").toPandas(),
+        loader.topupbundles().filter("is_valid and sim_id is not null").select("sim_id", "created_at").toPandas(),
+    ])
+    by_sim = collections.defaultdict(list)
+    for r in tops.itertuples(index=False):
+        by_sim[r.sim_id].append(r.created_at)
+    want = collections.Counter()
+    for sim, g in acts.groupby("sim_id"):
+        at, shop = min((r.created_at, r.shop_name if isinstance(r.shop_name, str) else "")
+                       for r in g.itertuples(index=False))
+        shop = shop or None
+        key = (dt.date(at.year, at.month, 1), shop)
+        want[key, "activated"] += 1
+        if any(at <= t < at + pd.Timedelta(days=30) for t in by_sim.get(sim, [])):
+            want[key, "topped_up"] += 1
+    got = collections.Counter()
+    for r in sim_reports.shop_activation_funnel(spark, small_dir).collect():
+        got[(r["month"], r["shop_name"]), "activated"] += r["activated"]
+        if r["topped_up"]:
+            got[(r["month"], r["shop_name"]), "topped_up"] += r["topped_up"]
+        assert r["conversion"] == r["topped_up"] / r["activated"]
+    assert got == want
+    assert sum(v for (k, n), v in want.items() if n == "activated") > 0
+
+
+def test_activation_funnel_window(spark):
+    from sirocco.plans import sim_reports
+
+    t = dt.datetime
+    acts = spark.createDataFrame([
+        ("s1", "shop a", t(2024, 1, 10)),
+        ("s1", "shop b", t(2024, 2, 1)),
+        ("s2", "shop a", t(2024, 1, 20)),
+        ("s3", "shop a", t(2024, 1, 5)),
+        ("s4", None, t(2024, 2, 3)),
+        (None, "shop a", t(2024, 1, 6)),
+    ], "sim_id string, shop_name string, created_at timestamp_ntz")
+    tops = spark.createDataFrame([
+        ("s1", t(2024, 1, 9)),
+        ("s1", t(2024, 2, 8)),
+        ("s1", t(2024, 2, 8)),
+        ("s2", t(2024, 2, 19)),
+        ("s3", t(2024, 1, 19)),
+        ("s4", t(2024, 2, 3)),
+        (None, t(2024, 1, 7)),
+    ], "sim_id string, created_at timestamp_ntz")
+    got = {(r["month"], r["shop_name"]): (r["activated"], r["topped_up"])
+           for r in sim_reports.activation_funnel(acts, tops, 30).collect()}
+    # s1 counts once, at its first activation (29 days before its top-up);
+    # s2's top-up is exactly 30 days later, outside the window.
+    assert got == {(dt.date(2024, 1, 1), "shop a"): (3, 2), (dt.date(2024, 2, 1), None): (1, 1)}
