@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_CONF = {
     # Adaptive execution re-plans joins at run time (broadcast when a side turns
@@ -51,14 +51,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (set by the cluster). Only when it is
-    unset, as in a local test run, a fresh folder is created and registered.
+    Read from ``spark.checkpoint.dir`` (set by the cluster). Only a local session,
+    as in a test run, may leave it unset: a fresh folder is then created and
+    registered. Elsewhere executors could not see such a folder, so it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="sirocco-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
@@ -68,3 +71,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the shared checkpoint folder for one run's intermediates."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts lineage like a checkpoint, survives lost executors, and gives later
+    joins the table's real size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
