@@ -23,6 +23,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # The vocabulary's split of a text into pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0
-WINDOW_PIECES = 4000
+WINDOW_PIECES = 1000
 # A sequence at least this full isn't carried over to the next window.
 FULL_ENOUGH = 0.99
 
@@ -138,7 +139,7 @@ def pack_examples(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     schema = schema.add("ids", "binary").add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(path).encode_to_numpy
+        encode = byte_level_encoder(path).encode_ordinary
         kind = None
         following = TaskContext.get().partitionId() << 32
         waiting: list[Piece] = []
@@ -162,7 +163,7 @@ def pack_examples(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
             full: list[list[Piece]] = []
             for example, *texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 parts = [encode(t or "") for t in reversed(texts)]
-                ids = np.concatenate([*parts, [END_OF_TEXT]]).astype("<u4")
+                ids = np.array([*chain(*parts), END_OF_TEXT], "<u4")
                 rest = Piece(example, len(ids), 0, ids, len(parts[0]) if prompt else 0)
                 whole = min(limits.tokens, limits.loss_tokens)
                 while len(rest.ids) >= whole:
