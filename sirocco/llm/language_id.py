@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirocco.llm.arrow_columns import with_computed
+from sirocco.session import saved
 
 ORDER = 4
 SAMPLE_DOCS = 250
@@ -142,7 +143,7 @@ def train_on_sample(labelled: DataFrame, text: str = "text", lang: str = "lang",
     share = F.create_map(*(x for r in counts for x in (F.lit(r["lang"]), F.lit(min(1.0, sample_docs / r["count"])))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     texts: dict[str, list[bytes]] = {}
-    for t, name in rows.filter(draw < share[F.col("lang")]).toLocalIterator():
+    for t, name in saved(rows.filter(draw < share[F.col("lang")]), "language-sample").toLocalIterator():
         texts.setdefault(name, []).append(folded(t))
     return ContextTrees.train(texts) if texts else None
 

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirocco.llm.arrow_columns import with_computed
+from sirocco.session import saved
 
 KINDS = ("assign", "access", "hex")
 FIELD = "field"
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 10_000
 LEAST_TOKEN = 10
 FEATURE_BITS = 14
 
@@ -190,13 +191,11 @@ def labelled_chains(texts: Iterable[str]) -> list[tuple[list[list[int]], list[in
 
 
 def train_on_sample(docs: DataFrame, text: str = "text", sample_docs: int = SAMPLE_DOCS) -> SecretField:
-    """A field from about ``sample_docs`` documents, half of them with a pattern's span as far as there are any."""
-    hinted = F.col("text").rlike(r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}|(?i:passw|secret|token|api_?key)")
-    rows = docs.select(F.col(text).alias("text")).dropna().withColumn("hinted", hinted)
-    counts = dict(rows.groupBy("hinted").count().collect())
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("hinted"), sample_docs / 2 / counts.get(True, 1)).otherwise(sample_docs / 2 / counts.get(False, 1))
-    return SecretField.train(labelled_chains(sorted(r["text"] for r in rows.filter(draw < share).toLocalIterator())))
+    """A field from about ``sample_docs`` documents; of those without a number only one in ten is used."""
+    rows = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 20)).alias("draw"))
+    drawn = rows.filter(F.col("draw") < (1 << 20) * min(1.0, sample_docs / max(1, docs.count()))).dropna()
+    sample = saved(drawn.filter(F.col("text").rlike("[0-9]{2}") | (F.col("draw") % 10 == 0)), "secret-sample")
+    return SecretField.train(labelled_chains(sorted(r["text"] for r in sample.toLocalIterator())))
 
 
 def find_secrets(docs: DataFrame, field: SecretField, text: str = "text") -> DataFrame:
