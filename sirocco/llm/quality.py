@@ -19,7 +19,9 @@ its own. Without labels only the fixed rules apply.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import exp, lgamma, log, log1p
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +115,8 @@ def strictest_step(rejected: list[int], n: int, limit: float, error: float) -> i
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id",
-                  max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """``stratum, cutoffs`` (steps by rule) from measured documents and ``labels`` (id, quality 0 or 1)."""
+                  max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR) -> dict[object, dict[str, int]]:
+    """For each stratum the cutoff step of each rule, from measured documents and ``labels`` (id, quality 0 or 1)."""
     good = labels.filter("quality = 1").select(id_column).distinct()
     rules = F.explode(F.create_map(*(x for r in RULES for x in (F.lit(r), _step(r)))))
     held = measured.filter(~fixed_failure()).select(id_column, F.col(stratum).alias("stratum"), rules.alias("rule", "step"))
@@ -122,27 +124,23 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang",
     for row in held.join(good, id_column).groupBy("stratum", "rule", "step").count().collect():
         counts.setdefault(row["stratum"], {}).setdefault(row["rule"], np.zeros(STEPS + 1, int))[row["step"]] += row["count"]
     tests = max(1, len(counts) * len(RULES))
-    found = []
-    for name, by_rule in counts.items():
-        cutoffs = {}
+    found: dict[object, dict[str, int]] = {}
+    for stratum_name, by_rule in counts.items():
         for rule, by_step in by_rule.items():
             lost = [int(by_step[step + 1 :].sum()) for step in range(STEPS, 0, -1)]
             step = strictest_step(lost, int(by_step.sum()), max_false_rejection / len(RULES), error / tests)
             if step is not None:
-                cutoffs[rule] = step
-        found.append((name, cutoffs))
-    kind = measured.schema[stratum].dataType.simpleString()
-    return measured.sparkSession.createDataFrame(found, f"stratum {kind}, cutoffs map<string,int>")
+                found.setdefault(stratum_name, {})[rule] = step
+    return found
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
+def judge(measured: DataFrame, cutoffs: dict[object, dict[str, int]], stratum: str = "lang") -> DataFrame:
     """``measured`` with ``base_failed``, and ``kept`` if no rule rejects the document."""
     rejected = F.lit(False)
-    for rule in RULES:
-        rejected = rejected | F.coalesce(_step(rule) > F.col("cutoffs")[rule], F.lit(False))
-    joined = measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["stratum"]), "left")
-    return joined.select(*(measured[f"`{x}`"] for x in measured.columns), fixed_failure().alias("base_failed"),
-                         (~fixed_failure() & ~rejected).alias("kept"))
+    for name, steps in cutoffs.items():
+        too_high = [_step(rule) > step for rule, step in steps.items()]
+        rejected = rejected | (F.col(stratum).eqNullSafe(F.lit(name)) & reduce(or_, too_high))
+    return measured.withColumns({"base_failed": fixed_failure(), "kept": ~fixed_failure() & ~rejected})
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str = "lang", id_column: str = "doc_id") -> DataFrame:
