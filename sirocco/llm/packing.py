@@ -165,9 +165,9 @@ def pack_examples(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
                 parts = [encode(t or "") for t in reversed(texts)]
                 ids = np.array([*chain(*parts), END_OF_TEXT], "<u4")
                 rest = Piece(example, len(ids), 0, ids, len(parts[0]) if prompt else 0)
-                whole = min(limits.tokens, limits.loss_tokens)
-                while len(rest.ids) >= whole:
-                    head, rest = rest.cut(whole)
+                # The longest piece that one sequence can hold.
+                while len(rest.ids) >= (most := min(limits.tokens, max(0, rest.loss - rest.start) + limits.loss_tokens)):
+                    head, rest = rest.cut(most)
                     full.append([head])
                 if len(rest.ids):
                     waiting.append(rest)
