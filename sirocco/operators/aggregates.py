@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def money_sum(col: str | Column) -> Column:
-    """Exact sum of a money column: added as DECIMAL(38,6), returned as double,
-    so the result does not depend on the order rows are added in."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
+    """Sum of a money column as double. Amounts are added as DECIMAL(38,6), so the result
+    doesn't depend on the order of rows; what that type can't hold (smaller parts, huge
+    amounts, NaN) is added as double."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    exact = F.when(F.abs(c) < 1e15, c.cast("decimal(38,6)"))
+    return F.sum(F.when(c.isNotNull(), F.coalesce(exact, F.lit(0)))).cast("double") + F.sum(c - F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
 def month_start(ts: str | Column) -> Column:

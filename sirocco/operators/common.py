@@ -90,7 +90,7 @@ def shape(docs: DataFrame, table: str, columns: dict[str, str], comment: str,
     cols["is_valid"] = f"(({comment}) IS NULL)"
     docs = extract_fields(docs)
     exprs = [*PROVENANCE]
-    exprs += [f"CAST(({cols[name]}) AS {typ}) AS {ident(name)}" for name, typ in spec.columns]
+    exprs += [f"TRY_CAST(({cols[name]}) AS {typ}) AS {ident(name)}" for name, typ in spec.columns]
     exprs += [f"({e}) AS {ident(n)}" for n, e in (extra or {}).items()]
     return docs.selectExpr(*exprs)
 
@@ -98,7 +98,7 @@ def shape(docs: DataFrame, table: str, columns: dict[str, str], comment: str,
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Exactly the table's columns, in order and with their types."""
     spec = ALL_TABLES[table]
-    return df.selectExpr(*[f"CAST({ident(c)} AS {t}) AS {ident(c)}" for c, t in spec.columns])
+    return df.selectExpr(*[f"TRY_CAST({ident(c)} AS {t}) AS {ident(c)}" for c, t in spec.columns])
 
 
 def with_provenance_defaults(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from sirocco.operators import catalog, parties, payments, sims, topups
 from sirocco.operators.common import conform, error_records
 from sirocco.settings import DEFAULT_NOW, PAYAPP_DB, POS_DB
 from sirocco.sources import landing
-from sirocco.sources.payloads import accepted_docs, is_object_text
+from sirocco.sources.payloads import accepted_docs, is_object_text, rejected_files
 
 ROLE_COLLECTIONS = [(PAYAPP_DB, c) for c in parties.ROLE_OF_COLLECTION]
 SELLER_COLLECTIONS = [(POS_DB, "agents"), (POS_DB, "resellers")]
@@ -91,6 +91,7 @@ class Loader:
         self._accepted_source = accepted_source
         self._blocklist = blocklist
         self._successors = successors
+        self._rejected: dict[str, DataFrame] = {}
 
     # -- inputs ---------------------------------------------------------------
 
@@ -103,7 +104,16 @@ class Loader:
         """Elements of accepted files of the given collections, parsed."""
         if self._accepted_source is not None:
             return self._accepted_source(pairs)
-        return accepted_docs(self.landing_rows(pairs))
+        return accepted_docs(self.landing_rows(pairs), self.rejected(pairs))
+
+    def rejected(self, pairs) -> DataFrame | None:
+        """Rejected files of the collections' landing table, judged whole and once."""
+        if self._docs_source is not None:
+            return None
+        table = landing.COLLECTION_TABLE[pairs[0]]
+        if table not in self._rejected:
+            self._rejected[table] = rejected_files(landing.read_landing(self.spark, self.data_dir, table))
+        return self._rejected[table]
 
     def objects(self, pairs) -> DataFrame:
         """Accepted elements that a transform can process: JSON objects that are not fatal."""

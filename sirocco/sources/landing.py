@@ -66,7 +66,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One landing table with the standard columns."""
+    """One landing table with the standard columns.
+
+    Documents that repeat a key are ordinary JSON (the last value counts), which the
+    session's VARIANT parser has to be told.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, data_dir, table).select(*LANDING_COLUMNS)
 
 
@@ -79,14 +84,6 @@ def read_all_landing(spark: SparkSession, data_dir: str, tables=DOC_TABLES) -> D
     return out
 
 
-def read_collection(spark: SparkSession, data_dir: str, database: str, collection: str) -> DataFrame:
-    """Rows of one collection; the filter reaches the Parquet scan."""
-    table = COLLECTION_TABLE[(database, collection)]
-    return read_landing(spark, data_dir, table).filter(
-        (F.col("database_name") == database) & (F.col("collection_name") == collection)
-    )
-
-
 def read_collections(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
     """Rows of several collections that share one landing table."""
     tables = {COLLECTION_TABLE[p] for p in pairs}

@@ -7,18 +7,20 @@ array. A rejected file yields no processed or error rows anywhere; its rows are
 kept, with the reason, on the rejected channel.
 
 Scale: the verdict is a per-file aggregate (partial aggregation before the
-shuffle, so a huge file is no hot spot), joined back to the element rows with a
-left-semi join on ``filepath``. The verdict side has one row per file; adaptive
-execution turns the join into a broadcast when that side is small at run time,
-and splits skewed partitions otherwise.
+shuffle, so a huge file is no hot spot). Only the few rejected files are kept,
+written once to the shared folder, and taken out with a left-anti join. The size of
+that list is known when the join is planned, so documents don't move for it.
+
+A file is always judged whole: pass all of its rows, and filter collections after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirocco.functions import json_fields as J
+from sirocco.session import saved
 
 INVALID_JSON = "Invalid JSON format"
 NOT_A_LIST = "Expected a list of JSON objects"
@@ -27,62 +29,90 @@ _ARRAY_TEXT = r"^[ \t\r\n]*\["
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
+# A VARIANT holds at most 128 MiB; longer arrays are split as text first.
+_VARIANT_TEXT = 64 << 20
+_END = "end of document"
+
+
+def is_json(doc: str) -> Column:
+    """Whether a text is exactly one JSON value. The parser alone ignores what follows the value."""
+    closed = F.expr(J.parse(f"concat('[', {doc}, ',\"{_END}\"]')"))
+    small = F.coalesce(
+        (F.try_variant_get(closed, "$[1]", "string") == _END) & F.try_variant_get(closed, "$[2]", "variant").isNull(), F.lit(False)
+    )
+    return F.when(F.octet_length(doc) <= _VARIANT_TEXT, small).otherwise(F.from_json(doc, "array<string>").isNotNull())
+
+
+def array_elements(doc: str) -> Column:
+    """``v, doc`` of each element of a JSON array of any length; null for other texts."""
+    variants = F.try_variant_get(F.expr(J.parse(doc)), "$", "array<variant>")
+    short = F.transform(variants, lambda x: F.struct(x.alias("v"), F.to_json(x).alias("doc")))
+    long = F.transform(F.from_json(doc, "array<string>"), lambda x: F.struct(F.try_parse_json(x).alias("v"), x.alias("doc")))
+    return F.when(F.octet_length(doc) <= _VARIANT_TEXT, short).otherwise(long)
+
+
 def file_verdicts(docs: DataFrame) -> DataFrame:
     """One row per landed file.
 
     Columns: filepath, database_name, collection_name, accepted, reason, elements.
     ``elements`` is the number of array elements (a file delivered twice counts
-    its elements once), null when rejected.
+    its elements once), null when rejected. Attributes that only some rows of a file
+    have count for the file; of several values the greatest does.
     """
-    parsed = F.expr(J.parse("doc"))
     unindexed = F.col("record_index").isNull()
     per_file = docs.groupBy("filepath").agg(
-        F.any_value("database_name").alias("database_name"),
-        F.any_value("collection_name").alias("collection_name"),
-        F.count_if(parsed.isNull()).alias("_unparsable"),
+        F.max("database_name").alias("database_name"),
+        F.max("collection_name").alias("collection_name"),
+        F.count_if(~is_json("doc")).alias("_unparsable"),
         F.count_if(unindexed).alias("_unindexed"),
-        F.max(F.when(unindexed, F.size(F.try_variant_get(parsed, "$", "array<variant>")))).alias("_whole_size"),
+        F.max(F.when(unindexed, F.size(array_elements("doc")))).alias("_whole_size"),
         F.max("record_index").alias("_max_index"),
     )
     bad_json = F.col("_unparsable") > 0
-    whole_array = F.col("_whole_size").isNotNull()
-    accepted = ~bad_json & ((F.col("_unindexed") == 0) | whole_array)
+    accepted = ~bad_json & ((F.col("_unindexed") == 0) | (F.col("_whole_size") >= 0))
     return per_file.select(
         "filepath",
         "database_name",
         "collection_name",
-        accepted.alias("accepted"),
-        F.when(bad_json, F.lit(INVALID_JSON)).when(~accepted, F.lit(NOT_A_LIST)).alias("reason"),
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        F.when(bad_json, F.lit(INVALID_JSON)).when(~F.coalesce(accepted, F.lit(False)), F.lit(NOT_A_LIST)).alias("reason"),
         F.when(accepted, F.coalesce(F.col("_max_index") + 1, F.col("_whole_size"))).cast("int").alias("elements"),
     )
 
 
-def accepted_docs(docs: DataFrame) -> DataFrame:
+def rejected_files(docs: DataFrame) -> DataFrame:
+    """``filepath, reason`` of the files to leave out; ``docs`` holds all rows of every file."""
+    return saved(file_verdicts(docs).filter(~F.col("accepted")).select("filepath", "reason"), "rejected-files")
+
+
+def accepted_rows(docs: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Landing rows of accepted files, unparsed (for counts that need no fields).
+
+    Rows of selected collections need the ``rejected`` files of the whole table.
+    """
+    rejected = rejected_files(docs) if rejected is None else rejected
+    return docs.join(rejected.select("filepath"), "filepath", "left_anti")
+
+
+def accepted_docs(docs: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Element rows of accepted files, each with its parsed document ``v`` (VARIANT).
 
     A file whose whole content is one array (no per-element rows) is split here
     into its elements, numbered from zero.
     """
-    accepted_files = file_verdicts(docs).filter("accepted").select("filepath")
-    kept = docs.join(accepted_files, "filepath", "left_semi").withColumn("v", F.expr(J.parse("doc")))
+    one = F.array(F.struct(F.col("record_index"), F.expr(J.parse("doc")).alias("v"), F.col("doc")))
+    several = F.transform(array_elements("doc"), lambda x, i: F.struct(i.alias("record_index"), x["v"].alias("v"), x["doc"].alias("doc")))
     # One pass: an indexed row stays one element; a whole-array row becomes its elements.
-    elements = F.when(
-        F.col("record_index").isNull(),
-        F.transform(
-            F.try_variant_get("v", "$", "array<variant>"),
-            lambda x, i: F.struct(i.alias("record_index"), x.alias("v"), F.to_json(x).alias("doc")),
-        ),
-    ).otherwise(F.array(F.struct(F.col("record_index"), F.col("v"), F.col("doc"))))
-    return kept.select(
-        "filepath", "database_name", "collection_name", "landed_at", F.inline(elements)
+    return accepted_rows(docs, rejected).select(
+        "filepath", "database_name", "collection_name", "landed_at",
+        F.inline(F.when(F.col("record_index").isNull(), several).otherwise(one)),
     ).select("filepath", "database_name", "collection_name",
              F.col("record_index").cast("int").alias("record_index"), "landed_at", "doc", "v")
 
 
 def rejected_rows(docs: DataFrame) -> DataFrame:
     """Rows of rejected files, kept with the reason (the rejected channel)."""
-    rejected = file_verdicts(docs).filter(~F.col("accepted")).select("filepath", "reason")
-    return docs.join(rejected, "filepath", "inner")
+    return docs.join(rejected_files(docs), "filepath", "inner")
 
 
 def is_object_text(doc_col: str = "doc") -> F.Column:
@@ -90,11 +120,6 @@ def is_object_text(doc_col: str = "doc") -> F.Column:
     return F.coalesce(F.col(doc_col).rlike(_OBJECT_TEXT), F.lit(False))
 
 
-def object_docs(accepted: DataFrame) -> DataFrame:
-    """Accepted elements that are JSON objects; other elements cannot be transformed."""
-    return accepted.filter(is_object_text())
-
-
 def explode_json_batches(batches: DataFrame) -> DataFrame:
     """One row per element of each JSON-array payload.
 
@@ -110,7 +135,7 @@ def explode_json_batches(batches: DataFrame) -> DataFrame:
         "filepath",
         "database_name",
         "collection_name",
-        F.try_variant_get(F.expr(J.parse("payload")), "$", "array<variant>").alias("_elements"),
+        F.when(is_json("payload"), array_elements("payload")).alias("_elements"),
     )
     rows = parsed.select(
         "filepath",
@@ -124,11 +149,5 @@ def explode_json_batches(batches: DataFrame) -> DataFrame:
         "database_name",
         "collection_name",
         F.col("record_index").cast("int").alias("record_index"),
-        F.expr(J.string_or_null(J.field("_element", "$._id"))).alias("id"),
+        F.expr(J.string_or_null(J.field("_element.v", "$._id"))).alias("id"),
     )
-
-
-def accepted_rows(docs: DataFrame) -> DataFrame:
-    """Landing rows of accepted files, unparsed (for counts that need no fields)."""
-    accepted_files = file_verdicts(docs).filter("accepted").select("filepath")
-    return docs.join(accepted_files, "filepath", "left_semi")
