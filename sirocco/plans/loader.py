@@ -195,15 +195,13 @@ class Loader:
     def conformed(self, name: str) -> DataFrame:
         return conform(self.table(name), name)
 
-    def errors(self, name: str) -> DataFrame:
-        """Error records of one table's load (sub-distributors also carry their index)."""
-        rows = self.table(name)
-        if name == "roles":
-            return error_records(rows, with_index=True).withColumn(
-                "record_index",
-                F.when(F.col("collection_name") == "sub-distributors", F.col("record_index")),
-            )
-        return error_records(rows)
+    @staticmethod
+    def error_rows(name: str, rows: DataFrame) -> DataFrame:
+        """Error records of one table's transformed rows (sub-distributors also carry their index)."""
+        if name != "roles":
+            return error_records(rows)
+        index = F.when(F.col("collection_name") == "sub-distributors", F.col("record_index"))
+        return error_records(rows, with_index=True).withColumn("record_index", index)
 
     def all_load_rows(self, columns=("id", "is_valid", "comment")) -> DataFrame:
         """Rows of every load (bundles counted once), tagged with ``table_name``."""

@@ -2,10 +2,11 @@
 
 Layouts are expressed with plain Parquet tables: a day or month partition is a
 derived DATE column (``created_at_day``, ``activation_date_month``), identity
-partitions use the column itself, and hash buckets use Spark bucketing. Writes
-repartition on the partition columns first, so each task writes whole
-partitions instead of one small file per partition per task. Day and shop
-partitions make many small files at small scale; that is the layout's cost.
+partitions use the column itself, and hash buckets use Spark bucketing. Every table is
+registered in the catalog with its comment, and rows are appended through it.
+
+Rows move to their partitions before the write, so that a task writes few files. Day
+and shop partitions make many small files at small scale; that is the layout's cost.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def table_ddl(spec: TableSpec, namespace: str, location: str) -> str:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, namespace: str, location: str) -> None:
+    # Partitions are found from the folders; registering each day and shop takes longer than writing it.
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     spark.sql(table_ddl(spec, namespace, location))
 
 
@@ -55,31 +58,26 @@ def with_layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     return out
 
 
-def write_table(df: DataFrame, spec: TableSpec, namespace: str, location: str) -> None:
-    """Append rows to a processed table at ``location``, with its layout.
-
-    Bucketed tables go through the catalog (bucketing needs it); the others are
-    written by path with their partition folders, which avoids registering
-    every day-and-shop partition in the catalog one by one.
-    """
-    out = with_layout(df, spec)
-    parts = spec.partition_columns
+def write_table(df: DataFrame, spec: TableSpec, namespace: str, location: str) -> str:
+    """Append rows to a processed table with its layout, creating it if needed; returns its qualified name."""
+    spark = df.sparkSession
+    create_table(spark, spec, namespace, location)
+    name = f"{ident(namespace)}.{ident(spec.name)}"
+    # In the table's order of columns, partitions last.
+    out = with_layout(df, spec).select(*(F.col(ident(c)) for c in spark.table(name).columns))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spec.buckets:
-        col, n = spec.buckets
-        out = out.repartition(n, col)
-    elif parts:
-        # An explicit count: adaptive execution would otherwise merge small
-        # shuffle partitions and leave one task to write every partition.
-        n = int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(n, *parts)
-    writer = out.write.mode("append").format("parquet").option("path", location)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    if spec.buckets:
-        col, n = spec.buckets
-        writer.bucketBy(n, col).sortBy(col).saveAsTable(f"{ident(namespace)}.{ident(spec.name)}")
-    else:
-        writer.save()
+        column, n = spec.buckets
+        # A multiple of the buckets: each task still writes one bucket.
+        out = out.repartition(n * max(1, tasks // n), column)
+    elif len(spec.partition_columns) > 1:
+        # Many small partitions: an explicit count keeps several tasks writing them.
+        out = out.repartition(tasks, *spec.partition_columns)
+    elif spec.partition_columns:
+        # A large day is split over several tasks.
+        out = out.hint("rebalance", *spec.partition_columns)
+    out.write.insertInto(name)
+    return name
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
