@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sirocco.functions import json_fields as J
 from sirocco.functions.json_fields import ident
 from sirocco.functions.times import ntz_from_millis, ntz_literal
-from sirocco.schemas import ALL_TABLES
+from sirocco.schemas import ALL_TABLES, AUDIT_COLUMNS
 from sirocco.settings import UNKNOWN_COLLECTION, UNKNOWN_DATABASE
 
 PROVENANCE = ["filepath", "database_name", "collection_name", "record_index", "landed_at"]
@@ -95,10 +95,16 @@ def shape(docs: DataFrame, table: str, columns: dict[str, str], comment: str,
     return docs.selectExpr(*exprs)
 
 
+def with_audit_defaults(df: DataFrame) -> DataFrame:
+    """``df`` with the audit columns it lacks: valid, and otherwise null."""
+    absent = [(c, t) for c, t in AUDIT_COLUMNS if c not in df.columns]
+    return df.withColumns({c: F.lit(True if c == "is_valid" else None).cast(t) for c, t in absent})
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Exactly the table's columns, in order and with their types."""
+    """Exactly the table's columns, in order and with their types; absent audit columns get their defaults."""
     spec = ALL_TABLES[table]
-    return df.selectExpr(*[f"TRY_CAST({ident(c)} AS {t}) AS {ident(c)}" for c, t in spec.columns])
+    return with_audit_defaults(df).selectExpr(*[f"TRY_CAST({ident(c)} AS {t}) AS {ident(c)}" for c, t in spec.columns])
 
 
 def with_provenance_defaults(df: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ and the revenue roll-up.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from sirocco.operators.aggregates import money_sum
 from sirocco.operators.common import conform
 from sirocco.functions import json_fields as J
 from sirocco.plans.loader import ROLE_COLLECTIONS, SELLER_COLLECTIONS, TABLE_SOURCES, Loader
-from sirocco.session import checkpoint_dir
+from sirocco.schemas import ALL_TABLES, SELLERS_UPDATED
+from sirocco.session import checkpoint_dir, saved, scratch_dir
 from sirocco.settings import MAX_HIERARCHY_DEPTH
+from sirocco.sinks import tables as T
 
 # The collections behind sellers, users and roles (all in the party landing table).
 PARTY_COLLECTIONS = SELLER_COLLECTIONS + TABLE_SOURCES["users"] + ROLE_COLLECTIONS
@@ -40,27 +44,41 @@ def shared_party_loader(loader: Loader) -> Loader:
     return Loader(loader.spark, loader.data_dir, now=loader.now, accepted_source=accepted)
 
 
-def consolidated_sellers(loader: Loader, null_aware: bool = False) -> DataFrame:
+def consolidated_sellers(loader: Loader, namespace: str, warehouse: str, null_aware: bool = False) -> DataFrame:
+    """The table ``namespace.sellers`` after the load and the append of the members it lacks."""
     loader = shared_party_loader(loader)
-    return H.consolidate_sellers(
-        conform(loader.sellers(), "sellers"), loader.users(), loader.roles(), null_aware=null_aware
-    )
+    columns = ALL_TABLES["sellers"].column_names
+    name = T.write_table(conform(loader.sellers(), "sellers"), ALL_TABLES["sellers"], namespace, f"{warehouse}/sellers")
+    loaded = loader.spark.table(name).select(*columns)
+    # Materialised before the append, since it reads the table it extends.
+    added = saved(H.new_sellers(loaded, loader.users(), loader.roles(), null_aware), "new-sellers")
+    T.write_table(added, ALL_TABLES["sellers"], namespace, f"{warehouse}/sellers")
+    return loader.spark.table(name).select(*columns)
+
+
+def _new_namespace(spark: SparkSession) -> tuple[str, str]:
+    namespace, warehouse = f"sellers_{uuid.uuid4().hex[:10]}", scratch_dir(spark, "warehouse")
+    T.create_namespace(spark, namespace, warehouse)
+    return namespace, warehouse
 
 
 def consolidate_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with payment-app members added whose ids sellers lacks."""
-    return consolidated_sellers(Loader(spark, data_dir))
+    return consolidated_sellers(Loader(spark, data_dir), *_new_namespace(spark))
 
 
 def consolidate_sellers_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``consolidate_sellers``, but one null seller id blocks every insert (SQL NOT IN)."""
-    return consolidated_sellers(Loader(spark, data_dir), null_aware=True)
+    return consolidated_sellers(Loader(spark, data_dir), *_new_namespace(spark), null_aware=True)
 
 
 def inherit_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidated sellers with missing shop names taken from the nearest named ancestor."""
-    sellers = consolidated_sellers(Loader(spark, data_dir))
-    return H.inherit_nearest(sellers, max_depth=MAX_HIERARCHY_DEPTH)
+    """Table ``sellers_updated``: sellers with missing shop names taken from the nearest named ancestor."""
+    namespace, warehouse = _new_namespace(spark)
+    sellers = consolidated_sellers(Loader(spark, data_dir), namespace, warehouse)
+    updated = H.inherit_nearest(sellers, max_depth=MAX_HIERARCHY_DEPTH)
+    name = T.write_table(updated, SELLERS_UPDATED, namespace, f"{warehouse}/{SELLERS_UPDATED.name}")
+    return spark.table(name).select(*ALL_TABLES["sellers"].column_names)
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.operators import catalog, parties, payments, sims, topups
 from sirocco.operators.common import conform, error_records
+from sirocco.session import saved
 from sirocco.settings import DEFAULT_NOW, PAYAPP_DB, POS_DB
 from sirocco.sources import landing
 from sirocco.sources.payloads import accepted_docs, is_object_text, rejected_files
@@ -83,7 +84,7 @@ class Loader:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, now: _dt.datetime = DEFAULT_NOW,
                  docs_source=None, blocklist: DataFrame | None = None, successors: DataFrame | None = None,
-                 accepted_source=None):
+                 accepted_source=None, fatal_scope: str = "document"):
         self.spark = spark
         self.data_dir = data_dir
         self.now = now
@@ -91,6 +92,7 @@ class Loader:
         self._accepted_source = accepted_source
         self._blocklist = blocklist
         self._successors = successors
+        self.fatal_scope = fatal_scope
         self._rejected: dict[str, DataFrame] = {}
 
     # -- inputs ---------------------------------------------------------------
@@ -115,15 +117,27 @@ class Loader:
             self._rejected[table] = rejected_files(landing.read_landing(self.spark, self.data_dir, table))
         return self._rejected[table]
 
-    def objects(self, pairs) -> DataFrame:
-        """Accepted elements that a transform can process: JSON objects that are not fatal."""
-        docs = self.accepted(pairs).filter(is_object_text())
+    def fatal(self, docs: DataFrame, pairs) -> Column:
+        """Whether an element is no object, or one that a per-file script could not process."""
+        out = ~is_object_text()
         for db, coll in pairs:
             cond = fatal_condition(db, coll)
             if cond is not None:
                 mine = (F.col("database_name") == db) & (F.col("collection_name") == coll)
-                docs = docs.filter(~(mine & F.expr(cond)))
-        return docs
+                out = out | F.coalesce(mine & F.expr(cond), F.lit(False))
+        return out
+
+    def objects(self, pairs) -> DataFrame:
+        """Accepted elements that a transform can process.
+
+        A fatal element is set aside alone, or with its whole file if ``fatal_scope`` is "file".
+        """
+        docs = self.accepted(pairs)
+        fatal = self.fatal(docs, pairs)
+        if self.fatal_scope == "file":
+            files = saved(docs.filter(fatal).select("filepath").distinct(), "fatal-files")
+            return docs.join(files, "filepath", "left_anti")
+        return docs.filter(~fatal)
 
     def blocklist(self) -> DataFrame:
         if self._blocklist is None:

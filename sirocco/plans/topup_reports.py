@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from sirocco.functions import json_fields as J
 from sirocco.operators.aggregates import money_sum, month_start, space_trimmed
+from sirocco.operators.parties import transform_shops
 from sirocco.operators.pricing import price_at
 from sirocco.operators.topups import blocked_only
 from sirocco.plans.loader import TABLE_SOURCES, Loader
 from sirocco.session import checkpoint_dir
-from sirocco.settings import DEFAULT_NOW
-from sirocco.sources.payloads import is_object_text
+from sirocco.settings import DEFAULT_NOW, POS_DB
+from sirocco.sources import landing
+from sirocco.sources.payloads import accepted_docs, is_object_text
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -45,6 +47,35 @@ def daily_topup_revenue_by_shop(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_revenue_by_shop(Loader(spark, data_dir).topuplights())
 
 
+def region_revenue(topuplights: DataFrame, shops: DataFrame, regions: DataFrame) -> DataFrame:
+    """Valid revenue per month and region, by the place of the retailer's latest shop.
+
+    ``regions``: city, region. Top-ups are summed per retailer first, so the one that
+    makes a tenth of them is a few rows in the joins.
+    """
+    place = lambda c: F.nullif(F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")), F.lit(""))
+    regions = regions.filter(F.trim("region") != "").select(place("city").alias("place"), "region").dropna()
+    regions = regions.groupBy("place").agg(F.min("region").alias("region"))
+    latest = shops.filter("is_valid and owner is not null").groupBy(F.col("owner").alias("retailer_id")).agg(
+        F.max(F.struct("first_seen_date", "id", "gouvernorat")).alias("shop")
+    ).select("retailer_id", place("shop.gouvernorat").alias("place"))
+    sold = topuplights.filter("is_valid").groupBy(month_start("created_at").alias("month"), "retailer_id").agg(
+        F.count("*").alias("topups"), money_sum("amount").alias("revenue")
+    )
+    placed = sold.join(latest, "retailer_id", "left").join(regions, "place", "left")
+    return placed.groupBy("month", "region").agg(F.sum("topups").alias("topups"), money_sum("revenue").alias("revenue"))
+
+
+def region_topup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid airtime revenue per month and region of the retailer's outlet."""
+    loader = Loader(spark, data_dir)
+    outlets = accepted_docs(landing.read_landing(spark, data_dir, "outlet_docs"))
+    outlets = outlets.filter((F.col("database_name") == POS_DB) & (F.col("collection_name") == "shops") & is_object_text())
+    text = lambda name: F.expr(J.string_or_null(J.field("v", f"$.{name}"))).alias(name)
+    regions = loader.objects([(POS_DB, "regions")]).select(text("city"), text("region"))
+    return region_revenue(loader.topuplights(), transform_shops(outlets, loader.now), regions)
+
+
 def hourly_topup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid airtime top-ups per shop and local hour of day."""
     rows = _valid(Loader(spark, data_dir).topuplights())
