@@ -26,7 +26,6 @@ from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

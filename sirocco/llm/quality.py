@@ -24,7 +24,6 @@ from math import exp, lgamma, log, log1p
 from operator import or_
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
