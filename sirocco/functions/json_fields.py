@@ -144,6 +144,27 @@ def number_or_numeric_text(x: str) -> str:
     )
 
 
+def canonical_object(v: str, without: tuple[str, ...]) -> str:
+    """Text of a JSON object less some of its top-level keys; equal for equal values.
+
+    VARIANT sorts keys and drops white space and trailing zeros. Only numbers with an
+    exponent are left: it prints those as doubles (1000.0, 1.0E10), so they are rewritten.
+    """
+    keys = ", ".join(map(lit, without))
+    kept = f"map_filter(try_variant_get({v}, '$', 'map<string,variant>'), (k, x) -> NOT array_contains(array({keys}), k))"
+    # Strings whole, numbers whole, and what stands between them.
+    tokens = r"""regexp_extract_all(j, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][-+.0-9E]*+|[^"0-9-]++', 0)"""
+    # The first scale that holds the number exactly.
+    exact = [f"try_cast(t AS DECIMAL(38,{scale}))" for scale in (18, 37, 0)]
+    plain = coalesce(*(when(f"CAST({x} AS DOUBLE) = try_cast(t AS DOUBLE)", f"CAST({x} AS STRING)") for x in exact))
+    short = rf"regexp_replace({plain}, r'\.0*$|(\.[0-9]*?)0+$', '$1')"
+    rewritten = rf"transform({tokens}, t -> CASE WHEN t RLIKE r'^-?[0-9].*(E|\.0$)' THEN coalesce({short}, t) ELSE t END)"
+    return (
+        f"transform(array(to_json(to_variant_object({kept}))), "
+        rf"j -> CASE WHEN j RLIKE r'[0-9]E|\.0[^0-9]' THEN array_join({rewritten}, '') ELSE j END)[0]"
+    )
+
+
 def trim_control(s: str) -> str:
     """Trim leading and trailing characters U+0000 to U+0020 (as Java's trim)."""
     return f"regexp_replace({s}, r'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '')"

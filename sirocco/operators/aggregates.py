@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def money_sum(col: str | Column) -> Column:
-    """Sum of a money column as double. Amounts are added as DECIMAL(38,6), so the result
+def money_sum(col: str | Column, over: WindowSpec | None = None) -> Column:
+    """Sum of a money column as double, of a group or ``over`` a window. Amounts are added as DECIMAL(38,6), so the result
     doesn't depend on the order of rows; what that type can't hold (smaller parts, huge
     amounts, NaN) is added as double."""
     c = (F.col(col) if isinstance(col, str) else col).cast("double")
     exact = F.when(F.abs(c) < 1e15, c.cast("decimal(38,6)"))
-    return F.sum(F.when(c.isNotNull(), F.coalesce(exact, F.lit(0)))).cast("double") + F.sum(c - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    total = lambda x: F.sum(x) if over is None else F.sum(x).over(over)
+    return total(F.when(c.isNotNull(), F.coalesce(exact, F.lit(0)))).cast("double") + total(c - F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
 def month_start(ts: str | Column) -> Column:

@@ -139,6 +139,11 @@ class Loader:
             return docs.join(files, "filepath", "left_anti")
         return docs.filter(~fatal)
 
+    def outlet_objects(self, collection: str) -> DataFrame:
+        """Documents of a collection about the retailers' outlets, which land in a table of their own."""
+        docs = accepted_docs(landing.read_landing(self.spark, self.data_dir, "outlet_docs"))
+        return docs.filter((F.col("database_name") == POS_DB) & (F.col("collection_name") == collection) & is_object_text())
+
     def blocklist(self) -> DataFrame:
         if self._blocklist is None:
             self._blocklist = landing.read_blocklist(self.spark, self.data_dir)

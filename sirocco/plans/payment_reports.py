@@ -1,15 +1,18 @@
 """Payment and credit-transfer reports: reconciliation of payments with the
-transfers they settle, net balances, daily status figures and the connected
-components of the transfer network.
+transfers they settle, net balances, a daily credit ledger, daily status figures and
+the connected components of the transfer network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirocco.operators.aggregates import money_sum
 from sirocco.operators.graph import connected_components
+from sirocco.operators.pricing import price_at
 from sirocco.plans.loader import Loader
 
 
@@ -91,3 +94,44 @@ def transfer_network_components(spark: SparkSession, data_dir: str) -> DataFrame
     return labels.join(sizes, "component").select(
         F.col("vertex").alias("participant_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def _movements(rows: DataFrame, order: list[str], amount: Column, sides: dict[str, str]) -> DataFrame:
+    """Each id's first row by ``order``, as one movement per side (its column of the ledger: who it concerns).
+
+    ``amount`` is last in that order, the greatest first, so a top-up with several prices counts at the greatest.
+    """
+    first = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct(*order, (-amount).alias("negated"))).alias("m")).select("m.*")
+    return reduce(DataFrame.unionByName, [
+        first.select(F.col(who).alias("retailer_id"), F.to_date("created_at").alias("day"), F.lit(kind).alias("kind"), (-F.col("negated")).alias("amount"))
+        for kind, who in sides.items()
+    ])
+
+
+def credit_ledger(retailers: DataFrame, transfers: DataFrame, airtime: DataFrame, bundles: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per retailer and day: credit received and passed on, airtime and bundles sold, and the balance since the start.
+
+    A movement exported several times counts once. Rows are summed by day before the running
+    balance, so its window holds a retailer's days, not its sales.
+    """
+    priced = price_at(bundles, prices, "bundle_id", "created_at")
+    moved = _movements(transfers, ["created_at", "transaction_amount", "recipient_id", "sender_id"], F.col("transaction_amount"),
+                       {"credit_in": "recipient_id", "credit_out": "sender_id"})
+    moved = moved.unionByName(_movements(airtime, ["created_at", "amount", "retailer_id"], F.col("amount"), {"airtime_sold": "retailer_id"}))
+    moved = moved.unionByName(_movements(priced, ["created_at", "bundle_id", "retailer_id"], F.coalesce("price", F.lit(0.0)), {"bundles_sold": "retailer_id"}))
+    kinds = ["credit_in", "credit_out", "airtime_sold", "bundles_sold"]
+    signed = F.when(F.col("kind") == "credit_in", F.col("amount")).otherwise(-F.col("amount"))
+    days = moved.groupBy("retailer_id", "day").agg(
+        *(F.coalesce(money_sum(F.when(F.col("kind") == k, F.col("amount"))), F.lit(0.0)).alias(k) for k in kinds), money_sum(signed).alias("change"))
+    until_now = Window.partitionBy("retailer_id").orderBy("day")
+    return days.join(retailers, "retailer_id", "left_semi").select("retailer_id", "day", *kinds, money_sum("change", until_now).alias("balance"))
+
+
+def retailer_credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily credit ledger of every retailer that isn't blocklisted; a negative balance shows sales beyond the credit."""
+    loader = Loader(spark, data_dir)
+    retailers = loader.roles().filter("role = 'retailer' and id is not null").select(F.col("id").alias("retailer_id")).distinct()
+    return credit_ledger(
+        retailers.join(loader.blocklist(), "retailer_id", "left_anti"), loader.transactions().filter("is_valid and status = 'accepted'"),
+        loader.topuplights().filter("is_valid"), loader.topupbundles().filter("is_valid"), loader.bundle_price_history(),
+    )

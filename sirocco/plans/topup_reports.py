@@ -24,8 +24,7 @@ from sirocco.operators.topups import blocked_only
 from sirocco.plans.loader import TABLE_SOURCES, Loader
 from sirocco.session import checkpoint_dir
 from sirocco.settings import DEFAULT_NOW, POS_DB
-from sirocco.sources import landing
-from sirocco.sources.payloads import accepted_docs, is_object_text
+from sirocco.sources.payloads import is_object_text
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -69,11 +68,9 @@ def region_revenue(topuplights: DataFrame, shops: DataFrame, regions: DataFrame)
 def region_topup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid airtime revenue per month and region of the retailer's outlet."""
     loader = Loader(spark, data_dir)
-    outlets = accepted_docs(landing.read_landing(spark, data_dir, "outlet_docs"))
-    outlets = outlets.filter((F.col("database_name") == POS_DB) & (F.col("collection_name") == "shops") & is_object_text())
     text = lambda name: F.expr(J.string_or_null(J.field("v", f"$.{name}"))).alias(name)
     regions = loader.objects([(POS_DB, "regions")]).select(text("city"), text("region"))
-    return region_revenue(loader.topuplights(), transform_shops(outlets, loader.now), regions)
+    return region_revenue(loader.topuplights(), transform_shops(loader.outlet_objects("shops"), loader.now), regions)
 
 
 def hourly_topup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
