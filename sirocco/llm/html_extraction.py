@@ -7,8 +7,9 @@ slots whose text varies are content. The wrapper is then applied to every page o
 host.
 
 Markup settles what a wrapper can't see. Menus, headers, footers, sidebars, notices,
-adverts, forms, scripts, styles and reader comments go, by element or by class, id and
-role, even where their text varies. If a page marks its article, only that is read, and
+adverts, forms, scripts, styles and reader comments go, by element or by a whole class
+name, id or role, even where their text varies. Neither the page itself, a heading nor an
+article goes by its name, and what holds the page's only article stays. If a page marks its article, only that is read, and
 constant nodes in it stay, since a host may hold many copies of one article.
 
 The wrapper is fitted on ``SAMPLE_PAGES`` pages of each host at most. Every page is read
@@ -50,11 +51,16 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _FURNITURE = frozenset("head nav header footer aside form menu dialog button title".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer header menu nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
+# Whole class names, ids and roles. A part of a name says little: "has-sidebar" is often a class of the body.
+_FURNITURE_NAME = re.compile(
+    r"(?:(?:site|main|top|bottom|left|right|global|primary|secondary|mobile)[-_]?)?"
+    r"(?:breadcrumbs?|footer|header|menu|nav|navbar|navigation|search|sidebar|toolbar)(?:[-_]?(?:bar|box|form|links|list|menu|wrapper|container))?"
+    r"|(?:page|post|article|entry|user|reader)[-_](?:comments|footer|nav|navigation|share|sharing)"
+    r"|(?:cookie|cookies|consent|newsletter|social|share|sharing|related|comments?|ad|ads|advert|promo|sponsor)"
+    r"(?:[-_]?(?:area|banner|bar|box|buttons|consent|container|form|icons|links|list|notice|popup|posts|articles|section|signup|slot|unit|widget|wrapper))?"
+    r"|advertisement|adverts|advertising|banner|notices?|popup|sponsored|subscribe|widget|complementary|contentinfo"
 )
+_NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 # An element that an opening one ends, if it is the innermost.
 _ENDS = {x: {x} for x in ("p", "li", "option", "tr")} | {x: {"td", "th"} for x in ("td", "th")} | {x: {"dt", "dd"} for x in ("dt", "dd")}
 _ENDS_PARAGRAPH = frozenset(
@@ -78,6 +84,8 @@ def parse(html: str) -> Node:
     root = Node("page")
     stack = [("", root)]
     text: list[str] = []
+    hidden: list[tuple[Node, list[Node]]] = []
+    shown = False
 
     def close_text() -> None:
         if block := " ".join(unescape("".join(text)).split()):
@@ -102,8 +110,9 @@ def parse(html: str) -> Node:
             elif tag == "p":
                 close_text()
             continue
-        words = {w for x in _NAMED.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(x).lower())}
-        furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
+        names = {w for x in _NAMED.findall(m[4]) for w in "".join(x).lower().split()}
+        named = tag not in _NEVER_FURNITURE and any(map(_FURNITURE_NAME.fullmatch, names))
+        furniture = tag in _FURNITURE or named
         if tag in _INLINE and not furniture:
             continue
         close_text()
@@ -113,12 +122,29 @@ def parse(html: str) -> Node:
             stack.pop()
         # The heading of an article is often in a header of its own.
         inside = any(n.article for _, n in stack)
-        node = Node(f"{tag} {' '.join(sorted(words))}".strip(), "", furniture and not (tag == "header" and inside and not words & _FURNITURE_WORDS),
-                    tag in ("article", "main") or "articlebody" in words)
+        # Without numbers, which often differ from page to page.
+        words = {w for x in names for w in re.split(r"[^a-z]+", x)}
+        node = Node(f"{tag} {' '.join(sorted(words))}".strip(), "", furniture and not (tag == "header" and inside and not named),
+                    tag in ("article", "main") or "articlebody" in names)
+        if node.article:
+            around = [n for _, n in stack if n.furniture]
+            if tag == "main":
+                for x in around:
+                    x.furniture = False
+            elif around:
+                hidden.append((node, around))
+            else:
+                shown = True
+        shown = shown or tag == "main"
         stack[-1][1].children.append(node)
         stack.append((tag, node))
     text.append(html[at:])
     close_text()
+    # Articles in furniture are comments or teasers, unless the page has no other article.
+    for node, around in [] if shown else hidden:
+        node.article = False
+        for x in around:
+            x.furniture = False
     return root
 
 
