@@ -1,10 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few pages of each host are parsed to trees and
-aligned by simple tree matching, which finds the largest set of matching nodes that keeps
-parents and order. Aligned nodes with the same text on every page are the template;
-slots whose text varies are content. The wrapper is then applied to every page of the
-host.
+Pages of one host share a template. A text's slot is the path of elements that leads to it.
+Over all pages of a host, whatever their size, it is counted on how many different ones a
+text stands in the same slot. Texts on nearly all are the template; what varies is content.
+The wrapper is then applied to every page of the host, and takes a text only in its slot.
 
 Markup settles what a wrapper can't see. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments go, by element or by a whole class
@@ -12,9 +11,6 @@ name, id or role, even where their text varies. Neither the page itself, a headi
 article goes by its name, and what holds the page's only article stays. If a page marks its article, only that is read, and
 constant nodes in it stay, since a host may hold many copies of one article.
 
-The wrapper is fitted on ``SAMPLE_PAGES`` pages of each host at most. Every page is read
-whole, and nothing else is dropped.
-
 A null or empty page has an empty text. Repeated pages are extracted each for itself. A
 page without a host shares the template of all such pages. White space within a block
 becomes one space; blocks are joined by line ends.
@@ -23,21 +19,21 @@ becomes one space; blocks are joined by line ends.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirocco.llm.arrow_columns import with_computed
 from sirocco.session import saved
 
-SAMPLE_PAGES = 8
 # Fewer distinct pages don't show what is constant.
 LEAST_PAGES = 3
-# Larger or deeper trees take no part in the fit; matching time grows with their square.
-SAMPLE_NODES, SAMPLE_DEPTH = 1000, 100
+# Of a host's pages; some odd ones, such as error pages, lack the template.
+TEMPLATE_SHARE = 0.8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -148,70 +144,47 @@ def parse(html: str) -> Node:
     return root
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest match of both trees, and its pairs of nodes."""
-    if a.label != b.label:
-        return 0, []
-    below = {(i, j): align(x, y) for i, x in enumerate(a.children) for j, y in enumerate(b.children)}
-    rows, columns = len(a.children), len(b.children)
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows):
-        for j in range(columns):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + below[i, j][0])
-    pairs, i, j = [(a, b)], rows, columns
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i, j][1]
-    return best[rows][columns] + 1, pairs
+def _digest(*parts: bytes) -> bytes:
+    return blake2b(b"\0".join(parts), digest_size=16).digest()
 
 
-def _pruned(page: Node) -> Node | None:
-    """The tree without furniture and what articles hold; None if it is too large to match."""
-    top = Node(page.label)
-    stack, nodes = [(page, top, 1)], 0
+def text_slots(page: Node) -> list[tuple[Node, bytes]]:
+    """Texts outside furniture and articles in page order, each with a key of its path and wording."""
+    found, stack = [], [(page, b"")]
     while stack:
-        node, copy, depth = stack.pop()
-        nodes += 1
-        if nodes > SAMPLE_NODES or depth > SAMPLE_DEPTH:
-            return None
-        for x in [] if node.article else node.children:
-            if not x.furniture:
-                copy.children.append(Node(x.label, x.text, article=x.article))
-                stack.append((x, copy.children[-1], depth + 1))
-    return top
-
-
-def template_texts(pages: list[str]) -> list[str]:
-    """Texts that stand in the same place on every page of a host."""
-    trees = [tree for x in sorted(set(pages)) if (tree := _pruned(parse(x)))]
-    if len(trees) < LEAST_PAGES:
-        return []
-    constant: dict[int, int] = {}
-    for other in trees[1:]:
-        for x, y in align(trees[0], other)[1]:
-            if x.text and x.text == y.text:
-                constant[id(x)] = constant.get(id(x), 0) + 1
-    found: set[str] = set()
-
-    def collect(node: Node) -> None:
-        if constant.get(id(node)) == len(trees) - 1:
-            found.add(node.text)
-        for x in node.children:
-            collect(x)
-
-    collect(trees[0])
-    return sorted(found)
-
-
-def main_text(html: str, template: list[str] | None = None) -> str:
-    """The page's content blocks, without the host's template."""
-    tree = parse(html)
-    known = set(template or ())
+        node, path = stack.pop()
+        if node.text:
+            found.append((node, _digest(path, node.text.encode("utf-8", "replace"))))
+        elif not node.article:
+            path = _digest(path, node.label.encode())
+            stack += [(x, path) for x in reversed(node.children) if not x.furniture]
+    return found
+
+
+def _template_nodes(page: Node, template: list[dict]) -> set[int]:
+    """The ``id`` of each text that fills a slot of the template."""
+    slots = text_slots(page)
+    places, wanted = defaultdict(list), defaultdict(list)
+    for i, (_, key) in enumerate(slots):
+        places[key].append(i)
+    for x in template:
+        wanted[x["key"]].append(x)
+    taken: set[int] = set()
+    for key, copies in wanted.items():
+        at = places[key]
+        if len(at) > len(copies):
+            # Some are content of equal wording; the template's stand as far from the page's start or end as elsewhere.
+            for x in copies:
+                nearest = min(at, key=lambda i: min(abs(i - x["front"]), abs(len(slots) - 1 - i - x["back"])))
+                at.remove(nearest)
+                taken.add(id(slots[nearest][0]))
+        else:
+            taken.update(id(slots[i][0]) for i in at)
+    return taken
+
+
+def _articles(tree: Node) -> list[Node]:
+    """The outermost marked articles."""
     articles: list[Node] = []
     # Depth first in page order; long and deep pages don't exhaust the call stack.
     stack = [tree]
@@ -221,10 +194,18 @@ def main_text(html: str, template: list[str] | None = None) -> str:
             articles.append(node)
         elif not node.furniture:
             stack += reversed(node.children)
+    return articles
+
+
+def main_text(html: str, template: list[dict] | None = None) -> str:
+    """The page's content blocks, without the host's template."""
+    tree = parse(html)
+    articles = _articles(tree)
+    known = _template_nodes(tree, template) if template and not articles else ()
     blocks, stack = [], list(reversed(articles or [tree]))
     while stack:
         node = stack.pop()
-        if node.text and (articles or node.text not in known):
+        if node.text and id(node) not in known:
             blocks.append(node.text)
         stack += reversed([x for x in node.children if not x.furniture])
     return "\n".join(blocks)
@@ -234,18 +215,35 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def induce_templates(pages: DataFrame, url: str = "url", html: str = "html", sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``host, template``: the constant texts of each host with any."""
-    # One page for each of a few slots: partial results are one page per host and slot.
-    hashed = F.xxhash64(url, html)
-    known = pages.select(host_of(F.col(url)).alias("host"), F.pmod(hashed, F.lit(sample_pages)).alias("slot"), hashed.alias("hash"), F.col(html).alias("html"))
-    sample = known.dropna().groupBy("host", "slot").agg(F.min_by("html", "hash").alias("html"))
+def _page_slots(html: str) -> tuple[bytes, bool, list[dict]]:
+    """The page's digest, whether it marks no article, and its slots; the first, without a key, stands for the page."""
+    tree = parse(html)
+    slots, seen = text_slots(tree), Counter()
+    rows = [{"key": b"", "copy": 0, "front": 0, "back": 0}] if html.strip() else []
+    for i, (_, key) in enumerate(slots):
+        rows.append({"key": key, "copy": seen[key], "front": i, "back": len(slots) - 1 - i})
+        seen[key] += 1
+    return _digest(html.encode("utf-8", "replace")), not _articles(tree), rows
 
-    def induce(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        texts = template_texts(list(rows["html"]))
-        return pd.DataFrame({"host": [key[0]], "template": [texts]}, dtype=object)[: len(texts)]
 
-    return sample.groupBy("host").applyInPandas(induce, "host string, template array<string>")
+def induce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``host, template``: the constant slots of each host with any."""
+    def start():
+        return lambda texts: list(zip(*map(_page_slots, texts.to_pylist()))) or [[], [], []]
+
+    known = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("page")).dropna()
+    slots = with_computed(known, ["page"], "page binary, plain boolean, slots array<struct<key: binary, copy: int, front: int, back: int>>", start)
+    # Copies of a page count once.
+    slots = slots.select("host", "page", "plain", F.inline("slots")).distinct()
+    usual = lambda x: F.percentile_approx(x, 0.5, 100).alias(x)
+    counts = slots.groupBy("host", "key", "copy").agg(F.count("*").alias("n"), F.count_if("plain").alias("n_plain"), usual("front"), usual("back"))
+    counts = saved(counts.filter(F.col("n") >= LEAST_PAGES), "slot-counts")
+    hosts = counts.filter("key = X''").select("host", F.col("n").alias("pages"), F.col("n_plain").alias("plain_pages"))
+    # Pages without a marked article, which alone need the template, may have one of their own.
+    constant = (F.col("n") >= TEMPLATE_SHARE * F.col("pages")) | (
+        (F.col("n_plain") >= LEAST_PAGES) & (F.col("n_plain") >= TEMPLATE_SHARE * F.col("plain_pages")))
+    template = counts.filter("key <> X''").join(hosts, "host").filter(constant)
+    return template.groupBy("host").agg(F.collect_list(F.struct("key", "front", "back")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
