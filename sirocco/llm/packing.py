@@ -21,7 +21,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -54,15 +54,29 @@ class Limits:
 
 @functools.cache
 def byte_level_encoder(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizers JSON file; texts naming special tokens are ordinary text."""
+    """The byte-level BPE vocabulary of a tokenizers JSON file, with its added tokens."""
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        described = json.load(f)
+    vocabulary = described["model"]["vocab"]
+    added = {x["content"]: x["id"] for x in described["added_tokens"]}
     # Printable Latin-1 characters stand for their own byte, those from U+0100 on for the other bytes in order.
     own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     other = [b for b in range(256) if b not in own]
     byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text as the tokenizers library gives them: an added token named in it has its own id."""
+    encoder = byte_level_encoder(path)
+    added = encoder.special_tokens_set
+
+    def encode(text: str) -> list[int]:
+        # The plain call is faster, and few texts name such a token.
+        return encoder.encode(text, allowed_special="all") if any(x in text for x in added) else encoder.encode_ordinary(text)
+
+    return encode
 
 
 @dataclass
@@ -139,7 +153,7 @@ def pack_examples(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     schema = schema.add("ids", "binary").add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(path).encode_ordinary
+        encode = text_encoder(path)
         kind = None
         following = TaskContext.get().partitionId() << 32
         waiting: list[Piece] = []
