@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ from pyspark.sql import types as T
 
 # Rows handled at once, which bounds the Python objects alive in a task.
 SLICE_ROWS = 1000
+# Code points or bytes of texts worked on together, where work takes many times their memory; a longer text is alone.
+GROUP_SIZE = 1 << 20
+
+
+def groups(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and following row of neighbours with together at most ``GROUP_SIZE``, or of one larger row."""
+    total, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + GROUP_SIZE, "right")))
+        yield at, to
+        at = to
 
 
 def encoded(column: pa.Array) -> list[bytes]:

@@ -29,17 +29,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sirocco.llm.arrow_columns import with_computed
+from sirocco.llm.arrow_columns import GROUP_SIZE, groups, with_computed
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Code points or bytes handled at once, which bounds a task's memory; a longer text is handled alone.
-GROUP_SIZE = 1 << 20
-CACHED_BYTES = 16 << 20
+# Room for about 500,000 pieces with their ids.
+CACHED_BYTES = 128 << 20
+BYTES_BESIDE_PIECE = 240
 # Longer pieces, in bytes, are merged by way of a heap.
 SHORT_PIECE = 100
 NEVER = 1 << 60
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters and numbers that Unicode 16 added, as first and last code points.
 NEW_LETTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B
 1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF-18CFF
@@ -113,8 +113,8 @@ class PieceScanner:
             before[lane] = self.composed[before[lane - 1], scanned[-1, lane - 1]]
         return self.from_fresh[table[before * n + scanned]].T.ravel()[: len(kinds)]
 
-    def pieces(self, points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and following code point of each piece; ``ends`` are the places after each text, which belong to none."""
+    def starts(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """First code point of each piece; ``ends`` are the places after each text, and each is a piece of its own."""
         kinds = self.classes[points]
         kinds[ends] = END
         after = np.append(kinds[1:], np.uint8(END))
@@ -127,9 +127,7 @@ class PieceScanner:
         kinds[quotes[is_one_of(one, "rv") & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))]] = LONG_ENDING
         kinds[last] = np.where(points[last] == ord(" "), LAST_SPACE, LAST_BLANK)
         before = np.append(np.uint8(FRESH), self.states(kinds)[:-1])
-        starts = np.flatnonzero(self.begins[before, kinds])
-        inside = kinds[starts] != END
-        return starts[inside], np.append(starts[1:], len(points))[inside]
+        return np.flatnonzero(self.begins[before, kinds])
 
 
 class Vocabulary(dict):
@@ -150,8 +148,8 @@ class Vocabulary(dict):
         if self.cached > CACHED_BYTES:
             self.clear()
             self.cached = 0
-        self.cached += len(piece)
         found = self[piece] = tuple(self.merge(piece))
+        self.cached += BYTES_BESIDE_PIECE + len(piece) + 8 * len(found)
         return found
 
     def merge(self, piece: bytes) -> Iterator[int]:
@@ -162,16 +160,16 @@ class Vocabulary(dict):
 
     def merge_short(self, piece: bytes) -> Iterator[int]:
         """Looks for the lowest rank anew for each join, which takes the square of the piece's length."""
-        rank = lambda a, b: self.ranks.get(piece[a:b], NEVER)
+        rank = self.ranks.get
         cuts = list(range(len(piece) + 1))
-        pairs = [rank(i, i + 2) for i in range(len(piece) - 1)]
+        pairs = [rank(piece[i : i + 2], NEVER) for i in range(len(piece) - 1)]
         while pairs and (lowest := min(pairs)) < NEVER:
             i = pairs.index(lowest)
             del cuts[i + 1], pairs[i]
             if i < len(pairs):
-                pairs[i] = rank(cuts[i], cuts[i + 2])
+                pairs[i] = rank(piece[cuts[i] : cuts[i + 2]], NEVER)
             if i:
-                pairs[i - 1] = rank(cuts[i - 1], cuts[i + 1])
+                pairs[i - 1] = rank(piece[cuts[i - 1] : cuts[i + 1]], NEVER)
         return (self.ranks[piece[a:b]] for a, b in pairwise(cuts))
 
     def merge_long(self, piece: bytes) -> Iterator[int]:
@@ -203,17 +201,15 @@ class Vocabulary(dict):
             i = after[i]
 
 
-scanner = functools.cache(PieceScanner)
-vocabulary = functools.cache(Vocabulary)
+@functools.cache
+def scanner() -> PieceScanner:
+    return PieceScanner()
 
 
-def _groups(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Neighbouring rows of together at most ``GROUP_SIZE``, or one larger row."""
-    total, at = np.cumsum(sizes), 0
-    while at < len(sizes):
-        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + GROUP_SIZE, "right")))
-        yield at, to
-        at = to
+@functools.cache
+def vocabulary(path: str) -> Vocabulary:
+    """Read once per Python worker."""
+    return Vocabulary(path)
 
 
 def encode_texts(texts: list[str], words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,16 +217,25 @@ def encode_texts(texts: list[str], words: Vocabulary) -> tuple[np.ndarray, np.nd
     joined = "\0".join([*texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     after_text = np.cumsum([len(t) + 1 for t in texts]) - 1
-    first, last = scanner().pieces(points, after_text)
-    at_byte = np.append(0, np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000), dtype=np.int64))
+    starts = scanner().starts(points, after_text)
     data = joined.encode()
-    found = [words[data[a:b]] for a, b in zip(at_byte[first].tolist(), at_byte[last].tolist(), strict=True)]
-    ids = np.fromiter(chain.from_iterable(found), np.int32)
-    # Tokens up to each piece, then up to each text.
-    so_far = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-    up_to = so_far[np.searchsorted(first, after_text)]
-    counts = np.diff(up_to, prepend=0)
-    text_start = at_byte[np.append(0, after_text[:-1] + 1)]
+    at_byte = starts
+    if len(data) > len(points):
+        at_byte = np.append(0, np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)))[starts]
+    # Equal pieces are looked up once for all texts.
+    offsets = pa.py_buffer(np.append(at_byte, len(data)))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+    found = [words[x] for x in pieces.dictionary.to_pylist()]
+    which = pieces.indices.to_numpy()
+    known = np.fromiter(chain.from_iterable(found), np.int32)
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    n = lengths[which]
+    separators = np.searchsorted(starts, after_text)
+    n[separators] = 0
+    so_far = np.cumsum(n)
+    ids = known[np.repeat((np.cumsum(lengths) - lengths)[which] - so_far + n, n) + np.arange(so_far[-1])]
+    counts = np.diff(so_far[separators], prepend=0)
+    text_start = np.append(0, at_byte[separators[:-1]] + 1)
     # Bytes before a token: those of all tokens up to it, and one separator for each text before.
     ends = np.cumsum(words.sizes[ids]) + np.repeat(np.arange(len(texts)) - text_start, counts)
     return counts, ids, ends.astype(np.int32)
@@ -245,7 +250,7 @@ def encode(docs: DataFrame, text: str = "text", vocabulary_path: str | None = No
 
         def compute(column: pa.Array) -> list[pa.Array]:
             texts = [t or "" for t in column.to_pylist()]
-            parts = [encode_texts(texts[a:b], words) for a, b in _groups(np.array([len(t) + 1 for t in texts], np.int64))]
+            parts = [encode_texts(texts[a:b], words) for a, b in groups(np.array([len(t) + 1 for t in texts], np.int64))]
             counts, ids, ends = (np.concatenate(x) for x in zip(*parts, strict=True))
             offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
             return [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, ends)]

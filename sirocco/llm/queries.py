@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.llm import (
-    decontamination, html_extraction, language_id, line_dedup, packing, quality, secret_scan, sharding, simhash, warc,
+    byte_bpe, centroids, decontamination, filter_audit, html_extraction, language_id, line_dedup, packing, quality, secret_scan, sharding,
+    simhash, warc,
 )
 from sirocco.session import saved, scratch_dir
 
@@ -106,3 +109,44 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = html_extraction.extract_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    tokens = byte_bpe.encode(_table(spark, data_dir, "documents", "doc_id", "text")).drop("text")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    tokens = tokens.select("*", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"))
+    return byte_bpe.decode(tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order.
+
+    They reject A texts under 50 words, B those that repeat many words, C those with many capitals, D those with
+    a markup symbol, and E copies of an earlier document.
+    """
+    docs = _table(spark, data_dir, "documents", "doc_id", "source", "text").withColumn("text_key", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    measured = saved(filter_audit.measure_text(docs).drop("text"), "filter-counts")
+    labels = _table(spark, data_dir, "labels", "doc_id", "quality", "toxic").groupBy(F.col("doc_id").alias("labelled_id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.later_copies(measured).join(labels, F.col("doc_id") == F.col("labelled_id"), "left")
+    failures = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct_words") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_characters"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    return filter_audit.audit(judged, failures, "source", F.col("good"), F.col("toxic"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, each vector with its distance and the sums of distances."""
+    vectors = centroids.whole_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"), "embedding", size=64, scale=1024)
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    assigned, means = centroids.cluster(vectors, "embedding", drawn)
+    sums = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in means.tolist()]
+    rows = [(i, sums.get(i, 0), sum(sums.values()), x) for i, x in enumerate(digests)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.drop("embedding").join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
