@@ -16,6 +16,8 @@ A file is always judged whole: pass all of its rows, and filter collections afte
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,26 +31,34 @@ _ARRAY_TEXT = r"^[ \t\r\n]*\["
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
-# A VARIANT holds at most 128 MiB; longer arrays are split as text first.
-_VARIANT_TEXT = 64 << 20
+# Only standard JSON counts, with texts of any length.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
 _END = "end of document"
 
 
 def is_json(doc: str) -> Column:
-    """Whether a text is exactly one JSON value. The parser alone ignores what follows the value."""
-    closed = F.expr(J.parse(f"concat('[', {doc}, ',\"{_END}\"]')"))
-    small = F.coalesce(
-        (F.try_variant_get(closed, "$[1]", "string") == _END) & F.try_variant_get(closed, "$[2]", "variant").isNull(), F.lit(False)
-    )
-    return F.when(F.octet_length(doc) <= _VARIANT_TEXT, small).otherwise(F.from_json(doc, "array<string>").isNotNull())
+    """Whether a text of any length is exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the first of two values in an
+    array: nothing but the marker may follow it. A VARIANT holds 128 MiB at most, so arrays and objects are
+    parsed by their members.
+    """
+
+    def alone(end: str, kind: str, read: Callable[[Column], Column]) -> Column:
+        parsed = F.from_json(F.concat(F.lit("["), F.col(doc), F.lit(f",{end}]")), f"array<{kind}>", _STRICT)
+        return (F.size(parsed) == 2) & (F.try_variant_get(read(F.get(parsed, F.lit(1))), "$", "string") == _END)
+
+    array = alone(f'["{_END}"]', "array<variant>", lambda x: F.get(x, F.lit(0)))
+    members = alone(f'{{"":"{_END}"}}', "map<string,variant>", lambda x: F.element_at(x, F.lit("")))
+    other = alone(f'"{_END}"', "variant", lambda x: x)
+    text = F.col(doc)
+    return F.coalesce(F.when(text.rlike(_ARRAY_TEXT), array).when(text.rlike(_OBJECT_TEXT), members).otherwise(other), F.lit(False))
 
 
 def array_elements(doc: str) -> Column:
     """``v, doc`` of each element of a JSON array of any length; null for other texts."""
-    variants = F.try_variant_get(F.expr(J.parse(doc)), "$", "array<variant>")
-    short = F.transform(variants, lambda x: F.struct(x.alias("v"), F.to_json(x).alias("doc")))
-    long = F.transform(F.from_json(doc, "array<string>"), lambda x: F.struct(F.try_parse_json(x).alias("v"), x.alias("doc")))
-    return F.when(F.octet_length(doc) <= _VARIANT_TEXT, short).otherwise(long)
+    elements = F.transform(F.from_json(doc, "array<variant>", _STRICT), lambda x: F.struct(x.alias("v"), F.to_json(x).alias("doc")))
+    return F.when(F.col(doc).rlike(_ARRAY_TEXT), elements)
 
 
 def file_verdicts(docs: DataFrame) -> DataFrame:
@@ -143,11 +153,16 @@ def explode_json_batches(batches: DataFrame) -> DataFrame:
         "collection_name",
         F.posexplode("_elements").alias("record_index", "_element"),
     )
-    rows = with_provenance_defaults(rows)
-    return rows.select(
-        "filepath",
-        "database_name",
-        "collection_name",
-        F.col("record_index").cast("int").alias("record_index"),
-        F.expr(J.string_or_null(J.field("_element.v", "$._id"))).alias("id"),
-    )
+    return _with_ids(with_provenance_defaults(rows), "_element.v")
+
+
+def element_ids(docs: DataFrame) -> DataFrame:
+    """The same from the elements of landed files, such as ``read_json_arrays`` gives with their attributes."""
+    from sirocco.operators.common import with_provenance_defaults
+
+    return _with_ids(with_provenance_defaults(accepted_docs(docs)), "v")
+
+
+def _with_ids(rows: DataFrame, document: str) -> DataFrame:
+    index = F.col("record_index").cast("int").alias("record_index")
+    return rows.select("filepath", "database_name", "collection_name", index, F.expr(J.string_or_null(J.field(document, "$._id"))).alias("id"))
