@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -31,6 +32,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from sirocco.llm.arrow_columns import SLICE_ROWS
 
@@ -38,6 +40,9 @@ VOCABULARY = "byte_bpe_50k.json"
 # The vocabulary's split of a text into pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0
+# The faster encoder can't take white space of about a million characters in a row.
+UNBROKEN = 100_000
+LONG_BLANK = re.compile(rf"\s{{{UNBROKEN}}}")
 WINDOW_PIECES = 1000
 # A sequence at least this full isn't carried over to the next window.
 FULL_ENOUGH = 0.99
@@ -52,6 +57,11 @@ class Limits:
     loss_tokens: int = 1024
 
 
+@functools.cache
+def slower_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @functools.cache
 def byte_level_encoder(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a tokenizers JSON file, with its added tokens."""
@@ -73,6 +83,8 @@ def text_encoder(path: str) -> Callable[[str], list[int]]:
     added = encoder.special_tokens_set
 
     def encode(text: str) -> list[int]:
+        if len(text) >= UNBROKEN and LONG_BLANK.search(text):
+            return slower_encoder(path).encode(text, add_special_tokens=False).ids
         # The plain call is faster, and few texts name such a token.
         return encoder.encode(text, allowed_special="all") if any(x in text for x in added) else encoder.encode_ordinary(text)
 
