@@ -7,7 +7,7 @@ reads the classes. What a class does to the automaton is a function from state t
 functions can be composed in any grouping, so all texts of a batch are scanned at once: first
 within lanes side by side, then over the lanes' totals.
 
-Each distinct piece is merged once and then found in a cache. The token ids come with the byte
+Each distinct piece is merged once, together with others, and then found in a cache. The token ids come with the byte
 at which each token ends in the UTF-8 text. These offsets place the tokens again on decoding
 and map any span of tokens to its span of text.
 
@@ -23,7 +23,7 @@ import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain, pairwise, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ from sirocco.llm.arrow_columns import GROUP_SIZE, groups, with_computed
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Room for about 500,000 pieces with their ids.
-CACHED_BYTES = 128 << 20
-BYTES_BESIDE_PIECE = 240
+CACHED_BYTES = 120 << 20
+BYTES_BESIDE_PIECE = 200
 # Longer pieces, in bytes, are merged by way of a heap.
 SHORT_PIECE = 100
 NEVER = 1 << 60
@@ -131,49 +131,85 @@ class PieceScanner:
 
 
 class Vocabulary(dict):
-    """Token ids of pieces, worked out on first use; a mapping from a piece's bytes to a tuple of ids."""
+    """The token ids of pieces met so far; a mapping from a piece's bytes to its ids as 32-bit integers, in bytes too."""
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
+            self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
             tokens[rank] = token
         self.sizes = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.of_byte = np.array([ranks[bytes([x])] for x in range(256)])
+        halves = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        pairs = sorted((ranks[x] << 32 | ranks[y], rank) for x, y, rank in halves if x in ranks and y in ranks)
+        self.pairs, self.joined = np.array(pairs).T.copy()
+        self.forget()
+
+    def forget(self) -> None:
+        """Leaves only the pieces that are tokens themselves."""
+        self.clear()
+        self.update((token, np.int32(rank).tobytes()) for token, rank in self.ranks.items())
         self.cached = 0
 
-    def __missing__(self, piece: bytes) -> tuple[int, ...]:
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each of some distinct pieces."""
         if self.cached > CACHED_BYTES:
-            self.clear()
-            self.cached = 0
-        found = self[piece] = tuple(self.merge(piece))
-        self.cached += BYTES_BESIDE_PIECE + len(piece) + 8 * len(found)
+            self.forget()
+        found = list(map(self.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        short = [i for i in new if len(pieces[i]) <= SHORT_PIECE]
+        for i, ids in zip(short, self.merge_short([pieces[i] for i in short]), strict=True):
+            self[pieces[i]] = found[i] = ids
+        for i in new:
+            if found[i] is None:
+                self[pieces[i]] = found[i] = np.fromiter(self.merge_long(pieces[i]), np.int32).tobytes()
+            self.cached += BYTES_BESIDE_PIECE + len(pieces[i]) + len(found[i])
         return found
 
-    def merge(self, piece: bytes) -> Iterator[int]:
-        """Joins the neighbours with the lowest joint rank, the leftmost first, until none are left."""
-        if piece in self.ranks:
-            return iter([self.ranks[piece]])
-        return self.merge_long(piece) if len(piece) > SHORT_PIECE else self.merge_short(piece)
-
-    def merge_short(self, piece: bytes) -> Iterator[int]:
-        """Looks for the lowest rank anew for each join, which takes the square of the piece's length."""
-        rank = self.ranks.get
-        cuts = list(range(len(piece) + 1))
-        pairs = [rank(piece[i : i + 2], NEVER) for i in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) < NEVER:
-            i = pairs.index(lowest)
-            del cuts[i + 1], pairs[i]
-            if i < len(pairs):
-                pairs[i] = rank(piece[cuts[i] : cuts[i + 2]], NEVER)
-            if i:
-                pairs[i - 1] = rank(piece[cuts[i - 1] : cuts[i + 1]], NEVER)
-        return (self.ranks[piece[a:b]] for a, b in pairwise(cuts))
+    def rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.joined[at], NEVER)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Joins the neighbours with the lowest joint rank, the leftmost first, until none are left; one join a turn in every piece."""
+        sizes = np.array([len(x) for x in pieces], np.int64)
+        ids, piece = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)], np.repeat(np.arange(len(pieces)), sizes)
+        rank = lambda left, right: np.where(piece[left] == piece[right], self.rank_of_pairs(ids[left], ids[right]), NEVER)
+        every = np.arange(len(ids))
+        ranks = rank(every, np.minimum(every + 1, len(ids) - 1)) if len(ids) else ids
+        ranks[-1:] = NEVER
+        found = [b""] * len(pieces)
+        while len(ids):
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            counts = np.diff(first, append=len(ids))
+            lowest = np.minimum.reduceat(ranks, first)
+            if (done := lowest == NEVER).any():
+                out = np.repeat(done, counts)
+                listed, at = ids[out].astype(np.int32).tobytes(), 0
+                for k, n in zip(piece[first[done]].tolist(), (4 * counts[done]).tolist(), strict=True):
+                    found[k] = listed[at : at + n]
+                    at += n
+                ids, piece, ranks, lowest, counts = ids[~out], piece[~out], ranks[~out], lowest[~done], counts[~done]
+                if not len(ids):
+                    break
+            joins = np.flatnonzero(ranks == np.repeat(lowest, counts))
+            joins = joins[np.diff(piece[joins], prepend=-1) != 0]
+            ids[joins] = ranks[joins]
+            stays = np.ones(len(ids), bool)
+            stays[joins + 1] = False
+            ids, piece, ranks = ids[stays], piece[stays], ranks[stays]
+            joins -= np.arange(len(joins))
+            for left in (joins, joins[joins > 0] - 1):
+                ranks[left] = rank(left, np.minimum(left + 1, len(ids) - 1))
+            ranks[-1] = NEVER
+        return found
 
     def merge_long(self, piece: bytes) -> Iterator[int]:
-        """Keeps the pairs that can be joined in a heap."""
+        """The same for one piece, with the pairs that can be joined in a heap."""
         ranks, n = self.ranks, len(piece)
         # The part that starts at i ends at after[i]; 0 marks parts that were joined to the one before.
         after = list(range(1, n + 1))
@@ -225,10 +261,10 @@ def encode_texts(texts: list[str], words: Vocabulary) -> tuple[np.ndarray, np.nd
     # Equal pieces are looked up once for all texts.
     offsets = pa.py_buffer(np.append(at_byte, len(data)))
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-    found = [words[x] for x in pieces.dictionary.to_pylist()]
+    found = words.look_up(pieces.dictionary.to_pylist())
     which = pieces.indices.to_numpy()
-    known = np.fromiter(chain.from_iterable(found), np.int32)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    known = np.frombuffer(b"".join(found), np.int32)
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
     n = lengths[which]
     separators = np.searchsorted(starts, after_text)
     n[separators] = 0
