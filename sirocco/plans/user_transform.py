@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from sirocco.session import saved, scratch_dir
 from sirocco.settings import POS_DB
 from sirocco.sinks import tables as T
 
+CONTRACT_ROWS = ", ".join(["table_name string, id string, activation_id string, sim_id string, customer_id string", *(f"{c} {t}" for c, t in AUDIT_COLUMNS)])
 Transform = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -37,7 +37,7 @@ def load_with(loader: Loader, database: str, collection: str, transform: Transfo
     docs = loader.objects([(database, collection)])
     try:
         outputs = {name: saved(with_audit_defaults(rows), name) for name, rows in transform(docs).items()}
-    except (PySparkException, ArithmeticError, LookupError, TypeError, ValueError) as error:
+    except Exception as error:
         T.write_json_records(docs.drop("v").withColumn("error", F.lit(str(error))), f"{warehouse}/_failed/{collection}")
         return {}
     for name, rows in outputs.items():
@@ -61,6 +61,6 @@ def load_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SIM contracts, which have no load of their own, in one table for signed and one for open ones."""
     namespace, warehouse = f"contracts_{uuid.uuid4().hex[:10]}", scratch_dir(spark, "warehouse")
     T.create_namespace(spark, namespace, warehouse)
+    rows = spark.createDataFrame([], CONTRACT_ROWS)
     written = load_with(Loader(spark, data_dir), POS_DB, "contracts", contracts_by_status, namespace, warehouse)
-    columns = ["id", "activation_id", "sim_id", "customer_id", *(c for c, _ in AUDIT_COLUMNS)]
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in written.items()])
+    return reduce(DataFrame.unionByName, [x.select(F.lit(name).alias("table_name"), *rows.columns[1:]) for name, x in written.items()], rows)

@@ -1,5 +1,9 @@
 """Hierarchy operators against brute-force walks on small invented hierarchies."""
 
+import random
+
+from pyspark.sql.classic.dataframe import DataFrame
+
 from sirocco.operators import hierarchy as H
 from sirocco.operators.graph import connected_components
 from sirocco.schemas import ALL_TABLES
@@ -96,3 +100,30 @@ def test_connected_components_brute_force(spark):
                 comp[a] = comp[b] = m
                 changed = True
     assert got == comp
+
+
+def test_inheritance_equals_level_by_level_search(spark):
+    draw = random.Random(6)
+    ids = [f"i{k}" for k in range(60)] + [None]
+    rows = [(draw.choice(ids), draw.choice(ids), draw.choice([None] * 7 + ["A", "B"])) for _ in range(110)]
+
+    def nearest(i, parent):
+        level = {p for x, p, shop in rows if x == i and shop is None and p} if i else {parent} - {None}
+        for _ in range(5):
+            names = [shop for x, _, shop in rows if x in level and shop]
+            if names or not level:
+                return max(names, default=None)
+            level = {p for x, p, _ in rows if x in level and p}
+
+    got = H.inherit_nearest(_sellers(spark, rows), max_depth=5).collect()
+    want = [(i, p, shop or nearest(i, p)) for i, p, shop in rows]
+    assert sorted(map(str, ((r["id"], r["parent_id"], r["shop_name"]) for r in got))) == sorted(map(str, want))
+
+
+def test_a_hundred_levels_take_few_rounds(spark, monkeypatch):
+    rows = [(f"n{i}", f"n{i + 1}", None) for i in range(101)] + [("n101", None, "End")]
+    checks = []
+    empty = DataFrame.isEmpty
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda self: checks.append(1) or empty(self))
+    got = {r["id"]: r["shop_name"] for r in H.inherit_nearest(_sellers(spark, rows), max_depth=100).collect()}
+    assert [i for i, name in got.items() if name is None] == ["n0"] and len(checks) <= 8
