@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirocco.functions import json_fields as J
 from sirocco.operators import catalog, parties, payments, sims, topups
 from sirocco.operators.common import conform, error_records
-from sirocco.session import saved
+from sirocco.session import saved, scratch_dir
 from sirocco.settings import DEFAULT_NOW, PAYAPP_DB, POS_DB
 from sirocco.sources import landing
 from sirocco.sources.payloads import accepted_docs, is_object_text, rejected_files
@@ -72,6 +73,10 @@ def routed_collections() -> list[tuple[str, str]]:
     return seen
 
 
+def _is_from(database: str, collection: str) -> Column:
+    return (F.col("database_name") == database) & (F.col("collection_name") == collection)
+
+
 class Loader:
     """Runs collection transforms over one data folder.
 
@@ -108,6 +113,31 @@ class Loader:
             return self._accepted_source(pairs)
         return accepted_docs(self.landing_rows(pairs), self.rejected(pairs))
 
+    def routed(self) -> Loader:
+        """A loader of the same data for jobs over many collections.
+
+        Each landing table is read twice, whatever the number of loads: to judge its files, and to write its accepted
+        elements with a folder for each collection. A load then reads its own folders.
+        """
+        if self._docs_source is not None or self._accepted_source is not None:
+            return self
+        routed = {}
+        by_table: dict[str, list[tuple[str, str]]] = {}
+        for pair in routed_collections():
+            by_table.setdefault(landing.COLLECTION_TABLE[pair], []).append(pair)
+        for table, pairs in by_table.items():
+            elements = self.accepted(pairs).drop("v")
+            path = scratch_dir(self.spark, f"routed-{table}")
+            elements.write.partitionBy("database_name", "collection_name").parquet(path)
+            routed[table] = self.spark.read.schema(elements.schema).parquet(path).select(*elements.columns)
+
+        def accepted(pairs) -> DataFrame:
+            rows = routed[landing.COLLECTION_TABLE[pairs[0]]].filter(reduce(Column.__or__, (_is_from(*p) for p in pairs)))
+            return rows.withColumn("v", F.expr(J.parse("doc")))
+
+        return Loader(self.spark, self.data_dir, self.now, blocklist=self.blocklist(), successors=self.successors(),
+                      accepted_source=accepted, fatal_scope=self.fatal_scope)
+
     def rejected(self, pairs) -> DataFrame | None:
         """Rejected files of the collections' landing table, judged whole and once."""
         if self._docs_source is not None:
@@ -224,8 +254,9 @@ class Loader:
 
     def all_load_rows(self, columns=("id", "is_valid", "comment")) -> DataFrame:
         """Rows of every load (bundles counted once), tagged with ``table_name``."""
+        routed = self.routed()
         frames = [
-            self.table(t).select("filepath", "database_name", "collection_name", "record_index", "landed_at",
+            routed.table(t).select("filepath", "database_name", "collection_name", "record_index", "landed_at",
                                  *columns, F.lit(t).alias("table_name"))
             for t in LOAD_TABLES
         ]
