@@ -37,7 +37,7 @@ TEMPLATE_SHARE = 0.8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>|<[!?/][^>]*>""",
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"'=]|=\s*(?:"[^"]*"|'[^']*')|[="'])*+)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

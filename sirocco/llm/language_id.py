@@ -18,7 +18,6 @@ go to the language first in alphabetical order. Without training rows all is ``u
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +35,6 @@ LEAST_COUNT = 12
 UNKNOWN = "und"
 BLOCK = 1 << 19
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
@@ -158,7 +156,7 @@ def identify_language(docs: DataFrame, model: ContextTrees | None, text: str = "
         def compute(texts: pa.Array):
             rows = texts.to_pylist()
             names, scores = [UNKNOWN] * len(rows), [0.0] * len(rows)
-            known = [i for i, t in enumerate(rows) if trees and t and _LETTER.search(t)]
+            known = [i for i, t in enumerate(rows) if trees and t and any(map(str.isalpha, t))]
             if known:
                 lengths = trees.code_lengths([folded(rows[i]) for i in known])
                 best = lengths.argmin(axis=1)
