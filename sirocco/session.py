@@ -45,6 +45,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # Local runs write no checksum file beside each file: where Hadoop's native library is absent, every file costs two
+    # processes that set its permissions, which is most of the time of a table with many small partitions.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    hadoop.getLocal(spark.sparkContext._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return spark
 
 

@@ -3,7 +3,7 @@
 Layouts are expressed with plain Parquet tables: a day or month partition is a
 derived DATE column (``created_at_day``, ``activation_date_month``), identity
 partitions use the column itself, and hash buckets use Spark bucketing. Every table is
-registered in the catalog with its comment, and rows are appended through it.
+registered in the catalog with its comment.
 
 Rows move to their partitions before the write, so that a task writes few files. Day
 and shop partitions make many small files at small scale; that is the layout's cost.
@@ -11,6 +11,8 @@ and shop partitions make many small files at small scale; that is the layout's c
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +60,18 @@ def with_layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     return out
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table's files, from the catalog."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    return described.filter("col_name = 'Location'").first()["data_type"]
+
+
 def write_table(df: DataFrame, spec: TableSpec, namespace: str, location: str) -> str:
     """Append rows to a processed table with its layout, creating it if needed; returns its qualified name."""
     spark = df.sparkSession
     create_table(spark, spec, namespace, location)
     name = f"{ident(namespace)}.{ident(spec.name)}"
-    # In the table's order of columns, partitions last.
-    out = with_layout(df, spec).select(*(F.col(ident(c)) for c in spark.table(name).columns))
+    out = with_layout(df, spec)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spec.buckets:
         column, n = spec.buckets
@@ -76,7 +83,14 @@ def write_table(df: DataFrame, spec: TableSpec, namespace: str, location: str) -
     elif spec.partition_columns:
         # A large day is split over several tasks.
         out = out.hint("rebalance", *spec.partition_columns)
-    out.write.insertInto(name)
+    if spec.partition_columns and not spec.buckets:
+        # An insert through the catalog lists every file of the table afterwards. Writing to the table's folder doesn't;
+        # the changed property makes the catalog forget the files it knew, so that the next reader lists them.
+        out.write.mode("append").partitionBy(*spec.partition_columns).parquet(table_location(spark, name))
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('last_append' = {lit(uuid.uuid4().hex)})")
+    else:
+        partitions = spec.partition_columns
+        out.select(*(ident(c) for c in out.columns if c not in partitions), *map(ident, partitions)).write.insertInto(name)
     return name
 
 
