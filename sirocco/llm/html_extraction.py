@@ -27,7 +27,7 @@ from html import unescape
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirocco.llm.arrow_columns import with_computed
+from sirocco.llm.arrow_columns import boxed, with_computed
 from sirocco.session import saved
 
 # Fewer distinct pages don't show what is constant.
@@ -54,6 +54,7 @@ _FURNITURE_NAME = re.compile(
     r"|(?:page|post|article|entry|user|reader)[-_](?:comments|footer|nav|navigation|share|sharing)"
     r"|(?:cookie|cookies|consent|newsletter|social|share|sharing|related|comments?|ad|ads|advert|promo|sponsor)"
     r"(?:[-_]?(?:area|banner|bar|box|buttons|consent|container|form|icons|links|list|notice|popup|posts|articles|section|signup|slot|unit|widget|wrapper))?"
+    r"|(?:disqus|comments?|replies)[-_]?(?:thread|respond)|(?:disqus|fb|facebook)[-_]comments|disqus|respond"
     r"|advertisement|adverts|advertising|banner|notices?|popup|sponsored|subscribe|widget|complementary|contentinfo"
 )
 _NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
@@ -247,11 +248,13 @@ def induce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``pages`` with ``main_text``."""
+    """``pages`` with ``main_text``, which replaces a column of that name; other columns may have any name."""
     templates = saved(induce_templates(pages, url, html), "page-templates")
-    hosted = pages.withColumn("host", host_of(F.col(url))).join(templates, "host", "left")
+    hosted = boxed(pages, html).withColumn("host", host_of(F.col(f"row.`{url}`"))).join(templates, "host", "left")
 
     def start():
         return lambda texts, known: [[main_text(t or "", k) for t, k in zip(texts.to_pylist(), known.to_pylist(), strict=True)]]
 
-    return with_computed(hosted, [html, "template"], "main_text string", start).select(*pages.columns, "main_text")
+    found = with_computed(hosted, ["text", "template"], "main_text string", start)
+    kept = [x for x in pages.columns if x.lower() != "main_text"]
+    return found.select(*(F.col("text" if x == html else f"row.`{x}`").alias(x) for x in kept), "main_text")

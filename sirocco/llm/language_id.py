@@ -133,15 +133,18 @@ class ContextTrees:
 
 
 def train_on_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
-    """A model from about ``sample_docs`` documents of each language; None without any."""
+    """A model from about ``sample_docs`` documents of each language; None without any.
+
+    Copies of a text count once. Each language has at least the text drawn first.
+    """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count().collect()
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("first")).collect()
     if not counts:
         return None
-    share = F.create_map(*(x for r in counts for x in (F.lit(r["lang"]), F.lit(min(1.0, sample_docs / r["count"])))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    share = F.create_map(*(x for r in counts for x in (F.lit(r["lang"]), F.lit(max(r["first"], min(1.0, sample_docs / r["n"]))))))
     texts: dict[str, list[bytes]] = {}
-    for t, name in saved(rows.filter(draw < share[F.col("lang")]), "language-sample").toLocalIterator():
+    for t, name in saved(rows.filter(draw <= share[F.col("lang")]).dropDuplicates(["lang", "text"]), "language-sample").toLocalIterator():
         texts.setdefault(name, []).append(folded(t))
     return ContextTrees.train(texts) if texts else None
 

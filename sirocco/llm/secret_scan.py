@@ -190,10 +190,14 @@ def labelled_chains(texts: Iterable[str]) -> list[tuple[list[list[int]], list[in
 
 
 def train_on_sample(docs: DataFrame, text: str = "text", sample_docs: int = SAMPLE_DOCS) -> SecretField:
-    """A field from about ``sample_docs`` documents; of those without a number only one in ten is used."""
+    """A field from about ``sample_docs`` documents; of those without a number only one in ten is used.
+
+    Copies of a text count once, so a text that fills much of the corpus doesn't fill the sample.
+    """
     rows = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 20)).alias("draw"))
     drawn = rows.filter(F.col("draw") < (1 << 20) * min(1.0, sample_docs / max(1, docs.count()))).dropna()
-    sample = saved(drawn.filter(F.col("text").rlike("[0-9]{2}") | (F.col("draw") % 10 == 0)), "secret-sample")
+    useful = drawn.filter(F.col("text").rlike("[0-9]{2}") | (F.col("draw") % 10 == 0))
+    sample = saved(useful.dropDuplicates(["text"]), "secret-sample")
     return SecretField.train(labelled_chains(sorted(r["text"] for r in sample.toLocalIterator())))
 
 

@@ -25,8 +25,10 @@ SHARDS = 8
 TOLERANCE = 0.001
 # Candidate boundaries for each splitter in a round.
 PROBES = 15
-# Bytes of text that one task sorts.
+# Bytes of text that are sorted together.
 CELL_BYTES = 32 << 20
+# Bytes of whole cells that one task takes on average, beyond the session's own number of tasks.
+TASK_BYTES = 256 << 20
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -88,6 +90,7 @@ def balanced_shards(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     )
     row = F.struct(*(F.col(f"`{x}`") for x in docs.columns))
     keyed = docs.select(row.alias("row"), size.alias("size"), key.alias("key")).select("row", "size", "key", *placed("key"))
-    ranked = keyed.selectExpr("*", "row_number() over (partition by shard, cell order by key) - 1 as place")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_BYTES + 1)
+    ranked = keyed.repartition(tasks, "shard", "cell").selectExpr("*", "row_number() over (partition by shard, cell order by key) - 1 as place")
     kept = [F.col(f"row.`{x}`") for x in docs.columns if x.lower() not in ("size", "shard", "slot")]
     return ranked.join(before, ["shard", "cell"]).select(*kept, "size", "shard", (F.col("before") + F.col("place")).alias("slot"))
