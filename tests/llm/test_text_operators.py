@@ -254,6 +254,25 @@ def test_short_passages_go_wherever_they_start(spark):
     assert len(left) <= 3
 
 
+def test_passages_go_up_to_their_edges(spark):
+    """Passages that start and end amid a clause leave less than a few words, and take nothing of the text around them."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(4, 9)))
+    prose = lambda n: " ".join(word() + ("." if i % 12 == 6 else "") for i in range(n))
+    rows, around = [], {}
+    for i in range(40):
+        passage = prose(120)
+        for doc in (2 * i, 2 * i + 1):
+            around[doc] = prose(40), prose(40)
+            rows.append((doc, " ".join([around[doc][0], passage, around[doc][1]])))
+    clean = by_id(line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    for doc, text in rows:
+        before, after = around[doc]
+        assert clean[doc].startswith(before + " ") and clean[doc].endswith(after)
+        left = len(clean[doc]) - len(before) - len(after) - 1
+        assert clean[doc] == text if doc % 2 == 0 else left <= 2 * line_dedup.MIN_CHUNK
+
+
 def test_chunks_join_to_the_text(docs):
     rows = docs.select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()
     assert all(r["text"] is None or "".join(r["chunks"]) == r["text"] for r in rows)
