@@ -273,6 +273,16 @@ def test_passages_go_up_to_their_edges(spark):
         assert clean[doc] == text if doc % 2 == 0 else left <= 2 * line_dedup.MIN_CHUNK
 
 
+def test_chunks_of_equal_hash_are_compared_by_bytes(spark, monkeypatch):
+    """With a poor hash, chunks of other texts look like repeats. They stay, while a real repeat goes."""
+    monkeypatch.setattr(line_dedup, "_chunk_key", lambda chunk: F.when(chunk.startswith("shared"), F.xxhash64(chunk)).otherwise(F.lit(0)))
+    line = lambda name, i: f"{name} line {i} with several words in it"
+    text = lambda *names: "\n".join(line(name, i) for name in names for i in range(12))
+    rows = [(1, text("first")), (2, text("second")), (3, text("third", "shared")), (4, text("shared"))]
+    clean = by_id(line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: clean[i] for i in (1, 2, 3)} == dict(rows[:3]) and clean[4] == ""
+
+
 def test_chunks_join_to_the_text(docs):
     rows = docs.select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()
     assert all(r["text"] is None or "".join(r["chunks"]) == r["text"] for r in rows)
