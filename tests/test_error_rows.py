@@ -3,8 +3,10 @@
 import datetime as dt
 
 from helpers import landing_frame, source_for
+from pyspark.sql import functions as F
 
 from sirocco.operators.common import error_records
+from sirocco.plans import quality
 from sirocco.plans.loader import Loader
 
 # Made up for the test: one valid top-up and two invalid ones.
@@ -31,3 +33,12 @@ def test_error_records_compute_rules_once(spark):
     assert not _rules_in_filters(errors)
     assert {(r["record_id"], r["error_message"]) for r in errors.collect()} == {
         ("t2", "reloadAmount.amount is missing or not a number"), ("t3", "retailer must be a string")}
+
+
+def test_sampled_rows_compute_rules_once(spark, monkeypatch):
+    written = []
+    keep = quality.saved
+    monkeypatch.setattr(quality, "saved", lambda df, name: written.append(df) or keep(df, name))
+    monkeypatch.setattr(quality, "_all_load_rows", lambda *_: _topuplights(spark).withColumn("table_name", F.lit("topuplights")))
+    assert {r["record_id"] for r in quality.sample_invalid_rows(spark, "").collect()} == {"t2", "t3"}
+    assert written and not any(map(_rules_in_filters, written))
